@@ -250,25 +250,29 @@ def leverage_ratios(spark, tables_dir):
 
 
 # ---------------------------------------------------------------- FX and conversion
-def fx_observations_decode(spark, tables_dir):
+def _fx_decoded(spark, tables_dir):
     t = _t(spark, tables_dir)
     return fxo.fx_observations_decode(t.fx_series, t.fx_observations)
 
 
+def fx_observations_decode(spark, tables_dir):
+    return _fx_decoded(spark, tables_dir).drop("units")
+
+
 def fx_monthly_average(spark, tables_dir):
-    return fxo.fx_monthly_average(fx_observations_decode(spark, tables_dir))
+    return fxo.fx_monthly_average(_fx_decoded(spark, tables_dir))
 
 
 def fx_frequency_fallback(spark, tables_dir):
-    return fxo.fx_frequency_fallback(fx_observations_decode(spark, tables_dir))
+    return fxo.fx_frequency_fallback(_fx_decoded(spark, tables_dir))
 
 
 def fx_quarter_expand(spark, tables_dir):
-    return fxo.fx_quarter_expand(fx_observations_decode(spark, tables_dir))
+    return fxo.fx_quarter_expand(_fx_decoded(spark, tables_dir))
 
 
 def fx_rates_build(spark, tables_dir):
-    return fxo.fx_rates_build(fx_observations_decode(spark, tables_dir))
+    return fxo.fx_rates_build(_fx_decoded(spark, tables_dir))
 
 
 def fx_convert(spark, tables_dir):

@@ -14,17 +14,51 @@ from ledgerlake.functions.numeric import decimal_text_to_double, round_half_even
 FREQUENCY_RANK = {"d": 1, "m": 2, "q": 3}
 
 
+MICRO = 1_000_000
+# Decimal text with at most six decimals converts exactly to an integer count of micro-units.
+MICRO_TEXT = r"^[+-]?[0-9]{1,12}(\.[0-9]{0,6})?$"
+
+
 def fx_observations_decode(series: DataFrame, observations: DataFrame) -> DataFrame:
-    """Typed observations of known series; '.' and unreadable values or dates are dropped."""
+    """Typed observations of known series; '.' and unreadable values or dates are dropped.
+
+    Besides the DOUBLE value, ``units`` holds the exact value in micro-units when the text has at
+    most six decimals, so that monthly means can be rounded exactly.
+    """
+    text = F.trim(F.col("value"))
     typed = observations.select(
         "series_id",
         F.try_to_date(F.col("obs_date"), "yyyy-MM-dd").alias("obs_date"),
         decimal_text_to_double(F.col("value")).alias("value"),
+        F.when(text.rlike(MICRO_TEXT), (text.try_cast("decimal(20,6)") * F.lit(MICRO)).cast("long")).alias("units"),
         "landed_at",
     ).filter(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
-    one = typed.groupBy("series_id", "obs_date").agg(F.max(F.struct("landed_at", "value"))["value"].alias("value"))
+    one = typed.groupBy("series_id", "obs_date").agg(F.max(F.struct("landed_at", "value", "units")).alias("_m"))
     cat = F.broadcast(series.select("series_id", "currency_code", "frequency", "invert").dropDuplicates(["series_id"]))
-    return one.join(cat, "series_id", "inner").select("series_id", "currency_code", "frequency", "invert", "obs_date", "value")
+    return one.join(cat, "series_id", "inner").select(
+        "series_id", "currency_code", "frequency", "invert", "obs_date", F.col("_m.value").alias("value"), F.col("_m.units").alias("units")
+    )
+
+
+def _half_even_quotient(a: Column, b: Column) -> Column:
+    """round(a / b) with ties to even, exactly, for non-negative a and positive b (longs)."""
+    q = F.floor(a / b).cast("long")
+    q = F.when(q * b > a, q - 1).when((q + 1) * b <= a, q + 1).otherwise(q)
+    r2 = (a - q * b) * 2
+    return F.when((r2 > b) | ((r2 == b) & (q % 2 == 1)), q + 1).otherwise(q)
+
+
+def exact_rate_4dp(total_units: Column, n: Column, invert: Column) -> Column:
+    """Monthly mean (inverted if needed) rounded half-even to 4 decimals, in exact arithmetic.
+
+    With S the sum of micro-units over n days: rate x 10^4 is S / (100 n), or 10^10 n / S when
+    the series quotes units per dollar. The sign is taken apart so the quotient is of magnitudes.
+    """
+    sign = F.signum(total_units)
+    s_abs = F.abs(total_units)
+    a = F.when(invert, n * F.lit(10**10)).otherwise(s_abs)
+    b = F.when(invert, s_abs).otherwise(n * F.lit(100))
+    return sign * _half_even_quotient(a, b).cast("double") / F.lit(10_000.0)
 
 
 def _to_usd(value: Column, invert: Column) -> Column:
@@ -39,15 +73,29 @@ def _monthly_mean(decoded: DataFrame, frequency: str) -> DataFrame:
     return (
         decoded.filter(F.col("frequency") == frequency)
         .groupBy("currency_code", _month(F.col("obs_date")).alias("year_month"))
-        .agg(F.avg("value").alias("m"), F.max("invert").alias("invert"))
+        .agg(
+            F.avg("value").alias("m"),
+            F.max("invert").alias("invert"),
+            F.sum("units").alias("s_units"),
+            F.count("value").alias("n"),
+            F.count("units").alias("n_units"),
+        )
         .filter(F.col("m") != 0)
     )
 
 
 def fx_monthly_average(decoded: DataFrame) -> DataFrame:
-    """Daily series: mean per month, then inverted if quoted per dollar, rounded to 4 decimals."""
+    """Daily series: mean per month, then inverted if quoted per dollar, rounded to 4 decimals.
+
+    The mean is exact (integer micro-units) whenever every value of the month allows it, so a
+    rounding tie does not depend on the order in which the values were summed.
+    """
     m = _monthly_mean(decoded, "d")
-    return m.select("currency_code", "year_month", round_half_even(_to_usd(F.col("m"), F.col("invert")), 4).alias("rate_to_usd"))
+    exact = F.when(
+        (F.col("n_units") == F.col("n")) & (F.col("s_units") != 0), exact_rate_4dp(F.col("s_units"), F.col("n"), F.col("invert"))
+    )
+    approx = round_half_even(_to_usd(F.col("m"), F.col("invert")), 4)
+    return m.select("currency_code", "year_month", F.coalesce(exact, approx).alias("rate_to_usd"))
 
 
 def fx_monthly_series(decoded: DataFrame) -> DataFrame:

@@ -310,7 +310,13 @@ def quarterly_revenue_yoy(facts: DataFrame, concept_map: DataFrame) -> DataFrame
     )
     forms = ["10-K", "10-Q", "10-K/A", "10-Q/A"]
     typed = (
-        facts.filter(F.upper("form").isin(forms) & (F.upper("unit") == "USD"))
+        facts.filter(
+            F.upper("form").isin(forms)
+            & (F.upper("unit") == "USD")
+            & F.col("fy").isNotNull()
+            & F.col("fp").isNotNull()
+            & F.col("start_date").isNotNull()
+        )
         .join(revenue_concepts, ["taxonomy", "concept"], "inner")
         .select(
             "cik_code",

@@ -8,6 +8,7 @@ setting gets a fresh private folder, which keeps tests self-contained.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +49,14 @@ def store_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/ledgerlake-store"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages start from it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and continue from the files.
 
-    Used once per long pipeline, before the step that fans out into many outputs, so that a
-    lost executor does not replay the whole plan and the plan itself stays small.
+    Used at the few points where a pipeline fans out into many outputs, so that a lost executor
+    does not replay the whole upstream plan, the plan stays small, and adaptive execution sees
+    real sizes. One write and one read: unlike ``Dataset.checkpoint`` this computes ``df`` once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerlake-stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -493,7 +493,7 @@ def screener_conform(spark, tables_dir):
 
 
 def _screener_long(spark, tables_dir):
-    return sc.screener_build(_screener_decoded(spark, tables_dir))
+    return sc.screener_build(_t(spark, tables_dir).screener_batches)
 
 
 def screener_build(spark, tables_dir):

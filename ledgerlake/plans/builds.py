@@ -121,7 +121,7 @@ def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None =
     """Screener payloads to a long numeric table; upserts the wide table; rebuilds the summary."""
     store = store or st.TableStore(spark)
     decoded = sc.screener_decode(t.screener_batches)
-    long = cut_lineage(sc.screener_build(decoded))
+    long = cut_lineage(sc.screener_build(t.screener_batches))
     wide = sc.screener_wide(decoded)
     old = store.read("screener_wide") if store.exists("screener_wide") else None
     if old is not None and sorted(old.columns) != sorted(wide.columns):

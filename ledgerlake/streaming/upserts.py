@@ -49,7 +49,7 @@ def normalize_facts(batch: DataFrame) -> DataFrame:
 def choose_facts(facts: DataFrame) -> DataFrame:
     """One fact per key: an amendment first, then the earliest filed, smallest accn, non-NULL fy."""
     order = F.struct(
-        (~is_amendment(F.col("form"))).alias("_a"),
+        (~is_amendment(strip_ws(F.col("form")))).alias("_a"),
         F.col("filed").isNull().alias("_fn"),
         F.col("filed").alias("_f"),
         F.col("accn").isNull().alias("_cn"),

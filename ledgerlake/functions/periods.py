@@ -26,7 +26,7 @@ PIVOT_PERIOD_RANK = {"Q1": 1, "Q2": 2, "H1": 3, "Q3": 4, "Q4": 5, "H2": 6, "FY":
 # Order of periods within a year for ratio pivot columns (halves share a slot with quarters).
 RATIO_PIVOT_PERIOD_RANK = {"Q1": 1, "Q2": 2, "H1": 2, "Q3": 3, "Q4": 4, "H2": 4, "FY": 5}
 
-HEADER_RE = r"^([^_]*)_([0-9]+)$"
+HEADER_RE = r"^([^_]+)_([0-9]{4})$"
 
 
 def map_lookup(key: Column, mapping: dict, default) -> Column:

@@ -512,6 +512,11 @@ def sector_benchmark(spark, tables_dir):
     return sc.sector_benchmark(_screener_long(spark, tables_dir))
 
 
+def screener_melt(spark, tables_dir):
+    """The typed wide screener table melted back to numeric long rows."""
+    return sc.screener_melt(sc.screener_wide(_screener_decoded(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- lake
 def _landed(spark, tables_dir) -> dict[str, DataFrame]:
     t = _t(spark, tables_dir)

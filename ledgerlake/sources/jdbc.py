@@ -1,0 +1,51 @@
+"""Whole-table reads from a relational database, split into parallel range scans.
+
+A numeric key column splits the table into ``num_partitions`` ranges read by separate tasks,
+each streaming rows in ``fetchsize`` batches, so neither the driver nor one task holds a table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple:
+    """Smallest and largest key, read with one pushed-down aggregate query."""
+    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, q, properties=properties).first()
+    return row["lo"], row["hi"]
+
+
+def table_scan(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    num_partitions: int = 64,
+    fetchsize: int = 5000,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a whole database table, range-partitioned on ``partition_column`` when given."""
+    props = dict(properties or {})
+    props.setdefault("fetchsize", str(fetchsize))
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    lo, hi = key_bounds(spark, url, table, partition_column, props)
+    if lo is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lo, upperBound=hi + 1, numPartitions=num_partitions, properties=props
+    )
+
+
+def write_table(df: DataFrame, url: str, table: str, batchsize: int = 5000, properties: dict | None = None) -> None:
+    """Overwrite a database table from ``df`` in batched inserts, one connection per task."""
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batchsize))
+    df.write.jdbc(url, table, mode="overwrite", properties=props)
+
+
+def with_row_count(df: DataFrame) -> DataFrame:
+    """Count rows without collecting them (for load reports of copied tables)."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))

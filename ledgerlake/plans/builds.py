@@ -63,7 +63,7 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     Publishes: the quarantined filing facts, the statements table (all companies), its wide
     view and both change tables, each rebuilt in full.
     """
-    store = store or st.TableStore(spark)
+    store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     inputs, quarantined = validated_inputs(StatementInputs.from_tables(t))
     store.publish(quarantined, "filing_facts_quarantine")
     plan = StatementPlan(spark, inputs)
@@ -85,7 +85,7 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
 
 def ratios_build(spark: SparkSession, t: Tables, store: st.TableStore | None = None) -> DataFrame:
     """Vendor ratio pages to ordered, relabelled ratio rows with attributes, plus views."""
-    store = store or st.TableStore(spark)
+    store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     relabelled = ro.ratio_period_relabel(pg.ratio_pages_decode(t.ratio_pages))
     ordered = ro.ratio_order(relabelled)
     attached = ro.attach_company_metadata(ordered.drop("sort_key", "extracted_order"), t.companies)
@@ -108,7 +108,7 @@ def prices_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
     Rejects NULL or repeated (symbol, date) keys before writing, then rebuilds the monthly
     summary over the stored table.
     """
-    store = store or st.TableStore(spark)
+    store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     prices = cut_lineage(po.prices_build(po.latest_bars(t.price_bars), t.companies))
     st.require_unique_keys(prices, ["symbol", "date"])
     old = store.read(table) if store.exists(table) else None
@@ -119,13 +119,11 @@ def prices_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
 
 def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None = None) -> DataFrame:
     """Screener payloads to a long numeric table; upserts the wide table; rebuilds the summary."""
-    store = store or st.TableStore(spark)
+    store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     decoded = sc.screener_decode(t.screener_batches)
     long = cut_lineage(sc.screener_build(t.screener_batches))
     wide = sc.screener_wide(decoded)
     old = store.read("screener_wide") if store.exists("screener_wide") else None
-    if old is not None and sorted(old.columns) != sorted(wide.columns):
-        old = None
     store.publish(st.upsert_by_key(old, wide, ["symbol"]), "screener_wide")
     store.publish(long, "screener_long")
     store.publish(sc.screener_summary(long), "screener_summary")

@@ -23,6 +23,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    """Store folder of the warehouse built from one landing folder."""
+    import hashlib
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{store_root(spark)}/warehouse-{digest}"
+
+
 class TableStore:
     """Published tables under one root folder (a shared cluster folder in production)."""
 
@@ -66,19 +74,42 @@ class TableStore:
         return path
 
 
+def align_schema(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``old`` with the new table's columns and types, so a stored table can follow schema changes.
+
+    Columns present in both take the new type (values that cannot convert become NULL); columns
+    only in ``new`` are NULL; columns only in ``old`` are kept after the new ones.
+    """
+    old_types = dict(old.dtypes)
+    cols = []
+    for name, dtype in new.dtypes:
+        if name not in old_types:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+        elif old_types[name] == dtype:
+            cols.append(F.col(f"`{name}`"))
+        else:
+            cols.append(F.col(f"`{name}`").try_cast(dtype).alias(name))
+    extra = [F.col(f"`{c}`") for c in old.columns if c not in dict(new.dtypes)]
+    return old.select(*cols, *extra)
+
+
+def _union(kept_old: DataFrame, new: DataFrame) -> DataFrame:
+    return align_schema(kept_old, new).unionByName(new, allowMissingColumns=True)
+
+
 def replace_entities(old: DataFrame | None, new: DataFrame, entity: str = "symbol") -> DataFrame:
     """All new rows plus the old rows of entities absent from the new load."""
     if old is None:
         return new
     loaded = new.select(entity).distinct()
-    return old.join(loaded, entity, "left_anti").unionByName(new)
+    return _union(old.join(loaded, entity, "left_anti"), new)
 
 
 def upsert_by_key(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
     """Old rows without a new row on the key, plus all new rows (NULLs overwrite too)."""
     if old is None:
         return new
-    return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    return _union(old.join(new.select(*keys), keys, "left_anti"), new)
 
 
 class KeyViolation(RuntimeError):

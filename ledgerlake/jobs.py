@@ -22,7 +22,7 @@ from ledgerlake.operators import screener as sc
 from ledgerlake.operators import statements as so
 from ledgerlake.operators import vocabulary as vo
 from ledgerlake.plans import builds
-from ledgerlake.plans.statements import StatementInputs, StatementPlan
+from ledgerlake.plans.statements import StatementPlan, plan_for
 from ledgerlake.sinks import lake as lk
 from ledgerlake.sinks import store as st
 from ledgerlake.sources import filings as sf
@@ -38,7 +38,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _plan(spark: SparkSession, tables_dir: str) -> StatementPlan:
-    return StatementPlan(spark, StatementInputs.from_tables(_t(spark, tables_dir)))
+    return plan_for(spark, tables_dir)[0]
 
 
 # ---------------------------------------------------------------- filings

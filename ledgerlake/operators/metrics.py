@@ -66,12 +66,16 @@ def _either(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
 
 
-def statement_components(rows: DataFrame) -> DataFrame:
+def statement_components(rows: DataFrame, missing_as_zero: bool = False, sum_all_synonyms: bool = False) -> DataFrame:
     """One row per (symbol, header): each calculation role summed from its synonym items.
 
     A role only reads rows of its own statement and is NULL (never zero) when none of its items
     is present. The template (period_date, currency) is the period's latest-dated non-share row,
     then its smallest item.
+
+    ``sum_all_synonyms`` adds a total to its parts (revenue, cost, D&A, debt) instead of using the
+    total when reported; ``missing_as_zero`` reads a missing role as 0 whenever its statement has
+    any row in the period. Both reproduce older conventions and are off by default.
     """
 
     def v(statement: str, item: str) -> Column:
@@ -92,6 +96,10 @@ def statement_components(rows: DataFrame) -> DataFrame:
     )
     agg = rows.groupBy("symbol", "header").agg(
         template.alias("_t"),
+        *[
+            F.max(F.coalesce(F.col("statement_type") == st, F.lit(False))).alias(flag)
+            for st, flag in [(INCOME, "_has_income"), (CASH_FLOW, "_has_cash_flow"), (BALANCE, "_has_balance")]
+        ],
         v(INCOME, "Revenue").alias("_revenue"),
         v(INCOME, "Product Sales").alias("_product"),
         v(INCOME, "Service Sales").alias("_service"),
@@ -115,26 +123,48 @@ def statement_components(rows: DataFrame) -> DataFrame:
         v(BALANCE, "Total Current Liabilities").alias("current_liabilities"),
         v(BALANCE, "Cash and Equivalents").alias("cash"),
     )
+    c = F.col
+    if sum_all_synonyms:
+        revenue = _either(_either(c("_revenue"), c("_product")), c("_service"))
+        cogs = _either(c("_cost_rev"), c("_cogs"))
+        dna = _either(c("_dna"), c("_dep"))
+        debt = _either(_either(c("_borrowings"), c("_ltd")), c("_std"))
+    else:
+        revenue = F.coalesce(c("_revenue"), _either(c("_product"), c("_service")))
+        cogs = F.coalesce(c("_cost_rev"), c("_cogs"))
+        dna = F.coalesce(c("_dna"), c("_dep"))
+        debt = F.coalesce(c("_borrowings"), _either(c("_ltd"), c("_std")))
+    roles = {
+        "revenue": (revenue, INCOME),
+        "cogs": (cogs, INCOME),
+        "gross_profit": (c("gross_profit"), INCOME),
+        "operating_income": (c("operating_income"), INCOME),
+        "net_income": (c("net_income"), INCOME),
+        "interest": (_either(c("_interest"), c("_lease_interest")), INCOME),
+        "d_and_a": (dna, CASH_FLOW),
+        "debt": (debt, BALANCE),
+        "inventory": (c("inventory"), BALANCE),
+        "assets": (c("assets"), BALANCE),
+        "equity": (c("equity"), BALANCE),
+        "receivables": (c("receivables"), BALANCE),
+        "current_assets": (c("current_assets"), BALANCE),
+        "current_liabilities": (c("current_liabilities"), BALANCE),
+        "cash": (c("cash"), BALANCE),
+    }
+    present = {INCOME: "_has_income", CASH_FLOW: "_has_cash_flow", BALANCE: "_has_balance"}
+
+    def role(name):
+        value, statement = roles[name]
+        if missing_as_zero:
+            value = F.when(c(present[statement]), F.coalesce(value, F.lit(0.0))).otherwise(value)
+        return value.alias(name)
+
     return agg.select(
         "symbol",
         "header",
         F.col("_t.period_date").alias("period_date"),
         F.col("_t.currency").alias("currency"),
-        F.coalesce(F.col("_revenue"), _either(F.col("_product"), F.col("_service"))).alias("revenue"),
-        F.coalesce(F.col("_cost_rev"), F.col("_cogs")).alias("cogs"),
-        "gross_profit",
-        "operating_income",
-        "net_income",
-        _either(F.col("_interest"), F.col("_lease_interest")).alias("interest"),
-        F.coalesce(F.col("_dna"), F.col("_dep")).alias("d_and_a"),
-        F.coalesce(F.col("_borrowings"), _either(F.col("_ltd"), F.col("_std"))).alias("debt"),
-        "inventory",
-        "assets",
-        "equity",
-        "receivables",
-        "current_assets",
-        "current_liabilities",
-        "cash",
+        *[role(n) for n in COMPONENT_COLUMNS],
         F.col("_t").isNotNull().alias("has_template"),
     )
 

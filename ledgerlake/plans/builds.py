@@ -20,7 +20,7 @@ from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import reshape as rs
 from ledgerlake.operators import screener as sc
 from ledgerlake.operators import statements as so
-from ledgerlake.plans.statements import StatementInputs, StatementPlan, validated_inputs
+from ledgerlake.plans.statements import plan_for
 from ledgerlake.session import cut_lineage
 from ledgerlake.sinks import store as st
 from ledgerlake.sources import pages as pg
@@ -64,9 +64,9 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     view and both change tables, each rebuilt in full.
     """
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
-    inputs, quarantined = validated_inputs(StatementInputs.from_tables(t))
+    plan, quarantined = plan_for(spark, t.tables_dir, validated=True)
+    inputs = plan.i
     store.publish(quarantined, "filing_facts_quarantine")
-    plan = StatementPlan(spark, inputs)
     converted = plan.converted()
     tagged = converted.withColumn(
         "filing_type",
@@ -75,11 +75,15 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     ordered = so.statement_order(tagged.drop("value").withColumnRenamed("usd_value", "value"), inputs.concept_map)
     statements = cut_lineage(cmp.attach_attributes(ordered, inputs.companies, cmp.META_COLUMNS).select(*STATEMENT_COLUMNS))
     st.require_unique_keys(statements, ["symbol", "item", "header"])
-    store.publish(statements, "statements")
-    store.publish(rs.statement_wide(statements, inputs.companies), "statement_wide")
-    store.publish(co.statement_sequential_change(statements, inputs.companies), "statement_changes")
-    store.publish(co.statement_yoy_change(statements, inputs.companies), "statement_yoy_changes")
-    store.publish(st.load_report(inputs.companies, statements), "statement_load_report")
+    store.publish_all(
+        {
+            "statements": statements,
+            "statement_wide": rs.statement_wide(statements, inputs.companies),
+            "statement_changes": co.statement_sequential_change(statements, inputs.companies),
+            "statement_yoy_changes": co.statement_yoy_change(statements, inputs.companies),
+            "statement_load_report": st.load_report(inputs.companies, statements),
+        }
+    )
     return statements
 
 
@@ -95,10 +99,14 @@ def ratios_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
     ratios = cut_lineage(
         attached.join(numbered, ["symbol", "item", "period_date"], "inner").withColumn("statement_type", F.lit("Financial Ratios"))
     )
-    store.publish(ratios, "ratios")
-    store.publish(rs.ratio_wide(ratios), "ratio_wide")
-    store.publish(co.ratio_sequential_change(ratios), "ratio_changes")
-    store.publish(co.ratio_yoy_change(ratios), "ratio_yoy_changes")
+    store.publish_all(
+        {
+            "ratios": ratios,
+            "ratio_wide": rs.ratio_wide(ratios),
+            "ratio_changes": co.ratio_sequential_change(ratios),
+            "ratio_yoy_changes": co.ratio_yoy_change(ratios),
+        }
+    )
     return ratios
 
 
@@ -124,9 +132,13 @@ def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None =
     long = cut_lineage(sc.screener_build(t.screener_batches))
     wide = sc.screener_wide(decoded)
     old = store.read("screener_wide") if store.exists("screener_wide") else None
-    store.publish(st.upsert_by_key(old, wide, ["symbol"]), "screener_wide")
-    store.publish(long, "screener_long")
-    store.publish(sc.screener_summary(long), "screener_summary")
+    store.publish_all(
+        {
+            "screener_wide": st.upsert_by_key(old, wide, ["symbol"]),
+            "screener_long": long,
+            "screener_summary": sc.screener_summary(long),
+        }
+    )
     return long
 
 

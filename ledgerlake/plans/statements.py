@@ -63,6 +63,7 @@ class StatementPlan:
         self.spark = spark
         self.i = inputs
         self.metric_names = metric_names or METRIC_NAMES
+        self.quarantined: DataFrame | None = None
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, key, build):
@@ -167,6 +168,55 @@ class StatementPlan:
         return self._memo("converted", lambda: fxo.fx_convert(self.statement_rows(), self.rates()))
 
 
+STATEMENT_TABLES = [
+    "companies",
+    "filing_facts",
+    "concept_map",
+    "statement_pages",
+    "item_aliases",
+    "profiles",
+    "fx_series",
+    "fx_observations",
+]
+_PLANS: dict[tuple, "StatementPlan"] = {}
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, names=STATEMENT_TABLES) -> tuple:
+    """(path, bytes, modification time) of every file of the input tables (file-system metadata only)."""
+    from ledgerlake.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def plan_for(spark: SparkSession, tables_dir: str, validated: bool = False) -> tuple["StatementPlan", DataFrame | None]:
+    """The statement plan of a landing folder, shared by the jobs of one session.
+
+    Its materialised stages are reused while the input files are unchanged; any change in the
+    files' sizes or modification times builds a new plan.
+    """
+    key = (id(spark.sparkContext), tables_dir.rstrip("/"), validated, input_fingerprint(spark, tables_dir))
+    if key not in _PLANS:
+        inputs = StatementInputs.from_tables(Tables(spark, tables_dir))
+        quarantined = None
+        if validated:
+            inputs, quarantined = validated_inputs(inputs)
+        plan = StatementPlan(spark, inputs)
+        plan.quarantined = quarantined
+        _PLANS[key] = plan
+    plan = _PLANS[key]
+    return plan, plan.quarantined
+
+
 def validated_inputs(inputs: StatementInputs) -> tuple[StatementInputs, DataFrame]:
     """Inputs whose filing facts are only the accepted rows, and the quarantined rows."""
     checked = validate_facts(inputs.filing_facts, inputs.concept_map)

@@ -63,6 +63,17 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(versions[-1])
 
+    def publish_all(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, str]:
+        """Publish independent tables as concurrent Spark jobs (the scheduler shares executors).
+
+        Each table is still an atomic version of its own; a failure is raised after all finish.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.publish, df, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name``; it becomes current when committed."""
         version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

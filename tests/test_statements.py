@@ -183,3 +183,20 @@ def test_sequential_change_example(spark):
     companies = spark.createDataFrame([("S", "S Co", "Tech", "Software")], "symbol string, company_name string, sector string, industry string")
     got = [r.sequential_percent_change for r in statement_sequential_change(rows, companies).orderBy("period_date").collect()]
     assert got == [150.0, -100.0, None]
+
+
+def test_component_options(spark):
+    rows = merged(
+        spark,
+        [
+            ("S", "Revenue", "FY_2023", "Income Statement", d("2023-12-31"), 1000.0, "USD", "filing"),
+            ("S", "Product Sales", "FY_2023", "Income Statement", d("2023-12-31"), 600.0, "USD", "filing"),
+            ("S", "Total Assets", "FY_2023", "Balance Sheet", d("2023-12-31"), 10.0, "USD", "filing"),
+        ],
+    )
+    plain = mo.statement_components(rows).collect()[0]
+    assert plain.revenue == 1000.0 and plain.cogs is None and plain.equity is None
+    summed = mo.statement_components(rows, sum_all_synonyms=True).collect()[0]
+    assert summed.revenue == 1600.0
+    zeros = mo.statement_components(rows, missing_as_zero=True).collect()[0]
+    assert zeros.cogs == 0.0 and zeros.equity == 0.0 and zeros.d_and_a is None

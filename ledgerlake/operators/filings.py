@@ -1,10 +1,10 @@
 """Filing facts: concept resolution, choice among restatements, fiscal headers and quarters.
 
-Keys always include the filer (``cik_code``) and the canonical item. After concept resolution
-the facts are hash-partitioned once on (cik_code, item); every later aggregate and window here is
-keyed by a superset of those columns, so Spark reuses that partitioning instead of shuffling
-again. Company-specific concepts, which make up most of a very large filer's rows, are dropped
-by the broadcast concept join before that single shuffle.
+Keys always include the filer (``cik_code``) and the canonical item. Company-specific concepts,
+which make up most of a very large filer's rows, are dropped by the broadcast concept join
+before any shuffle. Each "pick one fact" step is a min over an ordered struct, so partial
+aggregation collapses repeats and restatements map-side before the shuffle: even a filer, item
+or period holding a large share of all rows never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def best_filing(resolved: DataFrame) -> DataFrame:
         F.col("fy").isNull(),
         F.col("val"),
     ]
-    return _pick_min(resolved.repartition("cik_code", "item"), ["cik_code", "item", "end_date"], order, RESOLVED_COLUMNS)
+    return _pick_min(resolved, ["cik_code", "item", "end_date"], order, RESOLVED_COLUMNS)
 
 
 def first_filed_per_period(best: DataFrame) -> DataFrame:

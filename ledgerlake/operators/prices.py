@@ -115,7 +115,7 @@ def moving_average_signal(bars: DataFrame, short: int = 50, long: int = 200) ->
 
 def prices_build(bars: DataFrame, companies: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
     """Daily bars enriched with change, dollar volume, volatility and company attributes."""
-    enriched = with_volatility(with_returns(bars.repartition("symbol")), n)
+    enriched = with_volatility(with_returns(bars), n)
     attrs = companies.select("symbol", *ATTRIBUTE_COLUMNS).dropDuplicates(["symbol"])
     return enriched.join(attrs, "symbol", "left").select(
         "symbol",

@@ -1,10 +1,9 @@
 """Statement facts from filings and vendor pages, merged into one table per company.
 
-From the merge on, every step is keyed by ``symbol`` plus other columns. The merged rows are
-hash-partitioned on ``symbol`` once; the later windows and aggregates (relabelling, mirroring,
-derived years, components) all cluster on a superset of that key and reuse the partitioning.
-A company's statement rows are bounded by its items times its periods, so no symbol can grow
-into an unbounded group.
+From the merge on, every step is keyed by ``symbol`` plus other columns. The merge is a
+partial-aggregating min per (symbol, item, header), so repeated vendor fetches collapse map-side
+before the shuffle; after it a company's rows are bounded by its items times its periods, and
+the later symbol-keyed windows and aggregates cluster on that deduplicated data.
 """
 
 from __future__ import annotations
@@ -167,7 +166,7 @@ def source_merge(filing_rows: DataFrame, companies: DataFrame, vendor_rows: Data
             F.col("page_statement_type").alias("_page"),
         )
     )
-    both = filings.unionByName(vendor).repartition("symbol")
+    both = filings.unionByName(vendor)
     order = F.struct(
         F.col("_src"),
         F.col("_landed").isNull(),

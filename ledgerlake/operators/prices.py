@@ -105,8 +105,10 @@ def moving_average_signal(bars: DataFrame, short: int = 50, long: int = 200) ->
     """Short and long moving averages of close and whether the short one is above."""
 
     def ma(n):
+        # Summed as decimals: a sliding double sum drifts, the decimal mean of prices is exact.
         w = _by_symbol().rowsBetween(-(n - 1), 0)
-        return F.when(F.count("close").over(w) == n, F.avg("close").over(w))
+        exact = F.avg(F.col("close").cast("decimal(24,8)")).over(w).cast("double")
+        return F.when(F.count("close").over(w) == n, exact)
 
     staged = bars.select("symbol", "date", ma(short).alias("ma50"), ma(long).alias("ma200"))
     signal = F.when(F.col("ma50") > F.col("ma200"), F.lit("Above")).when(F.col("ma50") < F.col("ma200"), F.lit("Below"))

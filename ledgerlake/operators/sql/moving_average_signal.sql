@@ -3,9 +3,9 @@ SELECT symbol, date, ma50, ma200,
        CASE WHEN ma50 > ma200 THEN 'Above' WHEN ma50 < ma200 THEN 'Below' END AS signal FROM (
   SELECT symbol, date,
     CASE WHEN count(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) = 50
-         THEN avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS ma50,
+         THEN CAST(avg(CAST(close AS DECIMAL(24,8))) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS DOUBLE) END AS ma50,
     CASE WHEN count(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) = 200
-         THEN avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) END AS ma200
+         THEN CAST(avg(CAST(close AS DECIMAL(24,8))) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS DOUBLE) END AS ma200
   FROM (SELECT symbol, date, open, high, low, close, volume, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC, close DESC NULLS LAST) rn FROM (
     SELECT upper(trim(symbol)) AS symbol, CAST(to_timestamp(floor(t / 1000)) AT TIME ZONE 'UTC' AS DATE) AS date,

@@ -453,7 +453,7 @@ def price_bars_stream_upsert(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "price_bars"),
-        builds.source_table_name("price_bars_current", tables_dir),
+        builds.source_table_name("price_bars_latest", tables_dir),
         su.normalize_bars, su.choose_bars
     )
 
@@ -462,7 +462,7 @@ def filing_facts_stream_ingest(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "filing_facts"),
-        builds.source_table_name("filing_facts_chosen", tables_dir),
+        builds.source_table_name("filing_facts_current", tables_dir),
         su.normalize_facts, su.choose_facts
     )
 

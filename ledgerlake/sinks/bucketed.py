@@ -1,0 +1,76 @@
+"""A keyed table split into hash buckets, where an upsert rewrites only the buckets it touches.
+
+Layout: ``<table>/v=<version>/_bucket=<k>/part-*.parquet``. Each upsert writes one new version
+folder holding just the buckets whose keys changed, committed by Spark's ``_SUCCESS`` marker.
+The current table is, for every bucket, its data in the newest committed version that has it.
+A micro-batch therefore costs O(rows in touched buckets), not O(table); nothing is deleted, and an
+interrupted write leaves the previous versions current.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def current_files(self) -> dict[int, str]:
+        """Bucket number -> folder of its newest committed version (file-system metadata only)."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return {}
+        latest: dict[int, str] = {}
+        versions = sorted(
+            (s.getPath() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("v=")),
+            key=lambda p: p.getName(),
+        )
+        for v in versions:
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")):
+                continue
+            for b in fs.listStatus(v):
+                name = b.getPath().getName()
+                if b.isDirectory() and name.startswith(BUCKET + "="):
+                    latest[int(name.split("=", 1)[1])] = b.getPath().toString()
+        return latest
+
+    def bucket_of(self, df: DataFrame):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def read(self, only: list[int] | None = None) -> DataFrame | None:
+        files = self.current_files()
+        paths = [p for b, p in sorted(files.items()) if only is None or b in only]
+        if not paths:
+            return None
+        # Each bucket folder is read as its own root, so no partition column is inferred.
+        return self.spark.read.parquet(*paths)
+
+    def upsert(self, changes: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``changes`` into the table with the associative ``choose`` (one row per key)."""
+        tagged = changes.withColumn(BUCKET, self.bucket_of(changes))
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = self.read(only=touched)
+        merged = changes if current is None else current.unionByName(changes)
+        out = choose(merged)
+        out = out.withColumn(BUCKET, self.bucket_of(out))
+        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{version}")

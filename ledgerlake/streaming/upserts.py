@@ -1,9 +1,9 @@
 """Streaming upserts of landed rows into published tables.
 
 Each micro-batch is reduced to one row per key with an associative, idempotent choice (a min or
-max over a total order), merged with the current table by the same choice, and published as a
-new committed version. Because the choice is associative, the result does not depend on arrival
-order or batch boundaries; because it is idempotent, replaying a batch after a failure (which
+max over a total order) and merged into a hash-bucketed table, rewriting only the buckets whose
+keys it touches. Because the choice is associative, the result does not depend on arrival order
+or batch boundaries; because it is idempotent, replaying a batch after a failure (which
 Structured Streaming does from its checkpoint) changes nothing. Progress lives in the stream's
 checkpoint folder, so a restart neither loses nor repeats input files.
 """
@@ -19,6 +19,7 @@ from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.prices import bar_date
 from ledgerlake.functions.numeric import nan_to_null
 from ledgerlake.session import checkpoint_root
+from ledgerlake.sinks.bucketed import BucketedTable
 from ledgerlake.sinks.store import TableStore
 from ledgerlake.sources.filings import accepted_form, is_amendment, parse_iso_date
 
@@ -88,15 +89,18 @@ def run_stream_upsert(
     table: str,
     normalize: Callable[[DataFrame], DataFrame],
     choose: Callable[[DataFrame], DataFrame],
+    keys: list[str] | None = None,
     store: TableStore | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Stream the landed Parquet rows at ``source_path`` into the published table ``table``.
+    """Stream the landed Parquet rows at ``source_path`` into the keyed table ``table``.
 
     Runs until all available input is processed (``availableNow``) and returns the table.
     """
     store = store or TableStore(spark)
+    target = BucketedTable(spark, store.table_dir(table), keys or _keys_of(choose), buckets)
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/streams/{table}"
     schema = spark.read.parquet(source_path).schema
     folder, _, name = source_path.rstrip("/").rpartition("/")
@@ -110,11 +114,15 @@ def run_stream_upsert(
         stream = reader.parquet(source_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        chosen = choose(normalize(batch))
-        if store.exists(table):
-            chosen = choose(store.read(table).unionByName(chosen))
-        store.publish(chosen, table)
+        target.upsert(choose(normalize(batch)), choose)
 
     query = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return store.read(table)
+    current = target.read()
+    if current is None:
+        return choose(normalize(spark.read.schema(schema).parquet(source_path).limit(0)))
+    return current
+
+
+def _keys_of(choose) -> list[str]:
+    return {choose_facts: FACT_KEY, choose_bars: BAR_KEY}[choose]

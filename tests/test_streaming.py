@@ -35,3 +35,22 @@ def test_stream_upsert_matches_batch_result_across_batches(spark, tmp_path):
     out = run().orderBy("date").collect()
     assert [(r.close) for r in out] == [11.0, 12.0]
     assert os.path.isdir(checkpoint.replace("file:", ""))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    import glob
+
+    from ledgerlake.sinks.bucketed import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "t"), ["k"], buckets=8)
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    table.upsert(spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int"), latest)
+    table.upsert(spark.createDataFrame([("k3", 100), ("k3", 50)], "k string, v int"), latest)
+    versions = sorted(glob.glob(str(tmp_path / "t" / "v=*")))
+    assert len(versions) == 2
+    assert len(glob.glob(versions[1] + "/_bucket=*")) == 1
+    got = {r.k: r.v for r in table.read().collect()}
+    assert len(got) == 40 and got["k3"] == 100 and got["k7"] == 7

@@ -72,5 +72,17 @@ class BucketedTable:
         merged = changes if current is None else current.unionByName(changes)
         out = choose(merged)
         out = out.withColumn(BUCKET, self.bucket_of(out))
-        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{version}")
+        self._write(out)
+
+    def _write(self, df: DataFrame) -> None:
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{version}")
+
+    def compact(self) -> None:
+        """Write every bucket's current rows into one new version, so readers list one folder.
+
+        Older versions stay in place (nothing is deleted); retention is left to the operator.
+        """
+        current = self.read()
+        if current is not None:
+            self._write(current.withColumn(BUCKET, self.bucket_of(current)))

@@ -76,7 +76,7 @@ class TableStore:
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name``; it becomes current when committed."""
-        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:

@@ -54,3 +54,20 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(glob.glob(versions[1] + "/_bucket=*")) == 1
     got = {r.k: r.v for r in table.read().collect()}
     assert len(got) == 40 and got["k3"] == 100 and got["k7"] == 7
+
+
+def test_compaction_keeps_rows(spark, tmp_path):
+    from ledgerlake.sinks.bucketed import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "c"), ["k"], buckets=4)
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), latest)
+    table.upsert(spark.createDataFrame([("a", 5)], "k string, v int"), latest)
+    before = sorted(map(tuple, table.read().collect()))
+    table.compact()
+    newest = sorted(set(p.rsplit("/", 1)[0] for p in table.current_files().values()))
+    assert len(newest) == 1
+    assert sorted(map(tuple, table.read().collect())) == before == [("a", 5), ("b", 2)]

@@ -16,7 +16,6 @@ from ledgerlake.functions.periods import (
     STATEMENT_PERIOD_RANK,
     header_period,
     header_year,
-    make_header,
     period_rank,
     statement_sort_order,
 )

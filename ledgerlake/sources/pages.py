@@ -43,7 +43,7 @@ def _is_financial_node(n: Column) -> Column:
     )
 
 
-def _titles(d: Column, strict: bool) -> Column:
+def _titles(d: Column) -> Column:
     """(key, title) pairs from objects {id, title}; last definition of a key wins on lookup."""
 
     def pair(x):
@@ -147,7 +147,7 @@ def _statement_periods(df: DataFrame, keep: list[str]) -> DataFrame:
 def _items(df: DataFrame, keep: list[str], ratio: bool) -> DataFrame:
     """Stage 4: titled item keys of ``fmap`` with their value pointers."""
     d = F.col("d")
-    staged = df.select(*keep, "d", "fmap", _titles(d, strict=ratio).alias("_titles"))
+    staged = df.select(*keep, "d", "fmap", _titles(d).alias("_titles"))
     items = F.transform(
         F.map_entries(F.col("fmap")),
         lambda e: F.struct(

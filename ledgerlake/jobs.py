@@ -53,9 +53,15 @@ def filing_form_filter(spark, tables_dir):
 
 
 def filing_facts_validate(spark, tables_dir):
-    """Every landed fact, accepted or tagged with the first rule it fails."""
+    """Every landed fact, accepted or tagged with the first rule it fails.
+
+    The quarantined facts, with their reason, are published as their own table.
+    """
     t = _t(spark, tables_dir)
-    return sf.validate_facts(t.filing_facts, t.concept_map).select(
+    checked = sf.validate_facts(t.filing_facts, t.concept_map)
+    store = st.TableStore(spark, st.warehouse_root(spark, tables_dir))
+    store.publish(checked.filter(~F.col("accepted")).select(*t.filing_facts.columns, "reason"), "filing_facts_quarantine")
+    return checked.select(
         "cik_code", "taxonomy", "concept", "unit", "end_date", "accn", "fy", "fp", "form", "accepted", "reason"
     )
 
@@ -142,8 +148,11 @@ def profile_currency_decode(spark, tables_dir):
 
 
 def payload_quarantine(spark, tables_dir):
+    """Undecodable landed payloads, also published as a table for re-fetching."""
     t = _t(spark, tables_dir)
-    return pg.payload_quarantine(t.statement_pages, t.ratio_pages, t.profiles, t.screener_batches)
+    bad = pg.payload_quarantine(t.statement_pages, t.ratio_pages, t.profiles, t.screener_batches)
+    st.TableStore(spark, st.warehouse_root(spark, tables_dir)).publish(bad, "payload_quarantine")
+    return bad
 
 
 def item_label_keys(spark, tables_dir):

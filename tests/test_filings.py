@@ -22,6 +22,7 @@ def concepts(spark):
     )
 
 
+# Made-up filing facts for the tests (invented filer numbers, values and dates).
 def fact(concept, start, end, val, fy, fp, form, filed, accn="a1", cik="0000000001", unit="USD"):
     return (cik, "us-gaap", concept, unit, start, end, val, accn, fy, fp, form, filed, None)
 

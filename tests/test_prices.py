@@ -7,6 +7,7 @@ from ledgerlake.operators import prices as po
 BARS = "symbol string, t bigint, o double, h double, l double, c double, v double, landed_at timestamp"
 
 
+# Made-up price bars for the tests.
 def ts(s):
     return datetime.datetime.fromisoformat(s)
 

@@ -1,6 +1,5 @@
 """Ordering, period ranks, currencies and catalogue jobs against direct Python computations."""
 
-import json
 import os
 import re
 

@@ -9,6 +9,7 @@ ROWS = "symbol string, item string, header string, statement_type string, period
 CONCEPTS = "concept string, taxonomy string, statement_type string, item string, sort_order_item int, additive boolean"
 
 
+# Made-up statement rows and lookups for the tests.
 def concept_map(spark):
     rows = [
         ("R", "us-gaap", "Income Statement", "Revenue", 10, True),

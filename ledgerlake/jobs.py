@@ -402,9 +402,8 @@ def price_bars_decode(spark, tables_dir, years: int = 5, as_of=None):
 
 
 def check_keys(spark, tables_dir):
-    bars = _t(spark, tables_dir).price_bars
-    decoded = po.price_bars_decode(bars, "9999-12-31", 10000)
-    return po.check_keys(decoded)
+    """NULL or repeated (symbol, date) keys over every decoded bar of the table."""
+    return po.check_keys(po.decode_bars(_t(spark, tables_dir).price_bars))
 
 
 def dollar_volume(spark, tables_dir):

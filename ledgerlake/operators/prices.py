@@ -39,9 +39,14 @@ def _typed(bars: DataFrame, symbol) -> DataFrame:
     )
 
 
+def decode_bars(bars: DataFrame) -> DataFrame:
+    """Every landed bar as a dated OHLCV row (symbol as landed, NaN as NULL); repeats kept."""
+    return _typed(bars, F.col("symbol"))
+
+
 def price_bars_decode(bars: DataFrame, as_of, years: int = 5) -> DataFrame:
     """Dated OHLCV rows within ``years`` x 365 + 30 days up to ``as_of``; repeats kept."""
-    typed = _typed(bars, F.col("symbol"))
+    typed = decode_bars(bars)
     start = F.date_sub(F.lit(as_of).cast("date"), years * 365 + 30)
     return typed.filter((F.col("date") >= start) & (F.col("date") <= F.lit(as_of).cast("date")))
 

@@ -1,4 +1,5 @@
-"""Physical-plan checks: no Python UDFs, no cartesian products, filters reach the scan."""
+"""Physical-plan checks: no Python UDFs, no cartesian products, no window over an unpartitioned
+table (a single-partition exchange), and filters reach the scan."""
 
 import pytest
 
@@ -13,6 +14,14 @@ CHECKED = [
     "screener_summary",
     "fx_rates_build",
     "restatement_audit",
+    "statement_yoy_change",
+    "statement_sequential_change",
+    "ratio_sequential_change",
+    "moving_average_signal",
+    "monthly_price_summary",
+    "screener_build",
+    "sector_benchmark",
+    "source_merge",
 ]
 
 
@@ -25,6 +34,7 @@ def test_no_python_udf_or_cartesian(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "SinglePartition" not in text
 
 
 def test_filing_filters_and_pruning_reach_the_scan(spark, sf001):

@@ -100,3 +100,21 @@ def test_catalog_and_lake_names(spark, folder):
         for i, field in enumerate(f.schema_arrow, start=1):
             assert inventory[(table, field.name)] == (i, spark_types[str(field.type)], f.metadata.num_rows)
             assert names[(table, field.name)] == (table, field.name, False)
+
+
+def test_attach_company_metadata_and_load_report(spark, folder):
+    companies = pq.read_table(os.path.join(folder, "companies.parquet")).to_pandas()
+    attrs = ["company_name", "sector", "industry", "market_cap_group", "country", "analyst_rating", "ma50_vs_200d"]
+    by_symbol = {s.strip().upper(): tuple(row) for s, row in zip(companies.symbol, companies[attrs].itertuples(index=False))}
+    relabelled = {(r.symbol, r.item, r.period_date): r for r in jobs.ratio_period_relabel(spark, folder).collect()}
+    attached = jobs.attach_company_metadata(spark, folder).collect()
+    assert len(attached) == len(relabelled)
+    for r in attached:
+        src = relabelled[(r.symbol.upper(), r.item, r.period_date)]
+        assert r.symbol == src.symbol.lower() and (r.header, r.value) == (src.header, src.value)
+        assert tuple(getattr(r, a) for a in attrs) == by_symbol.get(src.symbol, (None,) * len(attrs))
+    counts = {}
+    for r in jobs.fx_convert(spark, folder).collect():
+        counts[r.symbol] = counts.get(r.symbol, 0) + 1
+    got = {r.symbol: (r.statement_rows, r.status) for r in jobs.load_report(spark, folder).collect()}
+    assert got == {s: (counts.get(s, 0), "loaded" if counts.get(s, 0) else "failed") for s in companies.symbol}

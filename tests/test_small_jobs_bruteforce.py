@@ -118,3 +118,28 @@ def test_attach_company_metadata_and_load_report(spark, folder):
         counts[r.symbol] = counts.get(r.symbol, 0) + 1
     got = {r.symbol: (r.statement_rows, r.status) for r in jobs.load_report(spark, folder).collect()}
     assert got == {s: (counts.get(s, 0), "loaded" if counts.get(s, 0) else "failed") for s in companies.symbol}
+
+
+def _melt(wide, id_cols):
+    periods = [c for c in wide.columns if re.fullmatch(r"[^_]+_[0-9]{4}", c)]
+    out = {}
+    for r in wide.collect():
+        for h in periods:
+            if r[h] is not None:
+                out[tuple(r[c] for c in id_cols) + (h,)] = r[h]
+    return out, periods
+
+
+def test_wide_views_round_trip(spark, folder):
+    wide, periods = _melt(jobs.statement_wide(spark, folder), ["symbol", "item"])
+    years = [int(h.split("_")[1]) for h in periods]
+    assert years == sorted(years, reverse=True)
+    long = {(r.symbol, r.item, r.header): r.value for r in jobs.fx_convert(spark, folder).collect() if r.value is not None}
+    assert wide == long
+    rwide, rperiods = _melt(jobs.ratio_wide(spark, folder), ["symbol", "item"])
+    assert [int(h.split("_")[1]) for h in rperiods] == sorted((int(h.split("_")[1]) for h in rperiods), reverse=True)
+    rlong = {}
+    for r in jobs.attach_company_metadata(spark, folder).collect():
+        if r.value is not None:
+            rlong.setdefault((r.symbol, r.item, r.header), r.value)
+    assert set(rwide) == set(rlong)

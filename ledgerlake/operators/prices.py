@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.numeric import nan_to_null, round_half_even, safe_div
 from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.companies import ATTRIBUTE_COLUMNS, META_COLUMNS
+from ledgerlake.operators.sets import dedupe_by_key
 
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "landed_at"]
 TRADING_DAYS = 252
@@ -57,14 +58,7 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     A partial-aggregating max over (landed_at, values), so exact repeats collapse map-side.
     """
     typed = _typed(bars, F.upper(strip_ws(F.col("symbol"))))
-    best = typed.groupBy("symbol", "date").agg(
-        F.max(F.struct("landed_at", "open", "high", "low", "close", "volume")).alias("_b")
-    )
-    return best.select(
-        "symbol",
-        "date",
-        *[F.col(f"_b.{c}").alias(c) for c in ["open", "high", "low", "close", "volume", "landed_at"]],
-    )
+    return dedupe_by_key(typed, ["symbol", "date"], [F.col("landed_at")], keep="last").select(*BAR_COLUMNS)
 
 
 def check_keys(decoded: DataFrame) -> DataFrame:

@@ -124,26 +124,32 @@ def quarterly_revenue_yoy(spark, tables_dir):
 
 # ---------------------------------------------------------------- companies and vendor pages
 def cik_normalize(spark, tables_dir):
+    """Raw and ten-digit filer number per company, flagging numbers that cannot be valid."""
     return cmp.cik_normalize(_t(spark, tables_dir).companies)
 
 
 def company_universe(spark, tables_dir, sector: str = "Utilities"):
+    """Companies of one sector with attributes and a validated ten-digit filer number."""
     return cmp.company_universe(_t(spark, tables_dir).companies, sector)
 
 
 def source_strategy(spark, tables_dir):
+    """Per company: statements from filings only, filings plus vendor quarterly pages, or vendor pages."""
     return _plan(spark, tables_dir).strategy()
 
 
 def statement_pages_decode(spark, tables_dir):
+    """Vendor statement pages resolved into (item, fiscal period, value) rows."""
     return pg.statement_pages_decode(_t(spark, tables_dir).statement_pages)
 
 
 def ratio_pages_decode(spark, tables_dir):
+    """Vendor ratio pages resolved into dated ratio values labelled by calendar quarter."""
     return pg.ratio_pages_decode(_t(spark, tables_dir).ratio_pages)
 
 
 def profile_currency_decode(spark, tables_dir):
+    """Reporting currency per symbol from its latest usable vendor profile."""
     return pg.profile_currency_decode(_t(spark, tables_dir).profiles)
 
 
@@ -156,55 +162,67 @@ def payload_quarantine(spark, tables_dir):
 
 
 def item_label_keys(spark, tables_dir):
+    """Match key of every item label and vendor alias."""
     t = _t(spark, tables_dir)
     return vo.item_label_keys(t.item_aliases, t.concept_map)
 
 
 def synonym_roles(spark, tables_dir):
+    """Every label key that stands for each calculation role (revenue, debt, ...)."""
     t = _t(spark, tables_dir)
     return vo.synonym_roles(spark, t.concept_map, t.item_aliases)
 
 
 def metric_placement(spark, tables_dir):
+    """Statement, item order and own order of each derived metric under its root item."""
     return vo.metric_placement(spark, _t(spark, tables_dir).concept_map)
 
 
 def item_resolve(spark, tables_dir):
+    """Decoded vendor statement rows with canonical item, statement and sort order, or Unknown."""
     return _plan(spark, tables_dir).resolved_pages(all_pages=True).select(
         "symbol", "landed_at", "mode", "title", "item", "statement_type", "sort_order_item", "statement_sort_order", "header", "value"
     )
 
 
 def period_end_impute(spark, tables_dir):
+    """Decoded vendor statement rows dated at the nominal end of their fiscal period."""
     decoded = pg.statement_pages_decode(_t(spark, tables_dir).statement_pages)
     return so.period_end_impute(decoded)
 
 
 def reporting_currency(spark, tables_dir):
+    """Currency of each company's vendor rows: its profile currency, else US dollars."""
     return _plan(spark, tables_dir).currencies()
 
 
 def source_merge(spark, tables_dir):
+    """Filing and vendor statement rows merged per company; filings win on item and period."""
     return _plan(spark, tables_dir).merged()
 
 
 def semiannual_relabel(spark, tables_dir):
+    """Merged rows with half-year reporters' Q2/Q4 relabelled H1/FY."""
     return _plan(spark, tables_dir).relabelled().select(*so.MERGED_COLUMNS)
 
 
 def balance_sheet_mirror(spark, tables_dir):
+    """Relabelled rows with balance-sheet Q4 and FY mirrored where only one exists."""
     return _plan(spark, tables_dir).mirrored().select(*so.TAGGED_COLUMNS)
 
 
 def derive_fy(spark, tables_dir):
+    """Mirrored rows plus full years derived from four reported quarters."""
     return _plan(spark, tables_dir).completed()
 
 
 def drop_reported_metrics(spark, tables_dir):
+    """Supplied rows of metrics the job recomputes, removed before the metrics are derived."""
     return _plan(spark, tables_dir).kept_and_dropped()[1].select(*so.MERGED_COLUMNS)
 
 
 def statement_order(spark, tables_dir):
+    """Statement rows numbered per company in statement, item, metric and period order."""
     plan = _plan(spark, tables_dir)
     ordered = so.statement_order(plan.completed(), plan.i.concept_map)
     return ordered.select(
@@ -214,10 +232,12 @@ def statement_order(spark, tables_dir):
 
 # ---------------------------------------------------------------- metrics
 def statement_components(spark, tables_dir):
+    """Per company and period, the role values the derived metrics need."""
     return _plan(spark, tables_dir).components().drop("has_template")
 
 
 def prior_year_average(spark, tables_dir):
+    """Average of this and the prior year's assets, equity and receivables per period."""
     return _plan(spark, tables_dir).averages()
 
 
@@ -227,34 +247,42 @@ def _metric_group(spark, tables_dir, name):
 
 
 def gross_profit(spark, tables_dir):
+    """Gross profit where the income statement lacks it."""
     return _metric_group(spark, tables_dir, "gross_profit")
 
 
 def ebit_ebitda(spark, tables_dir):
+    """EBIT and EBITDA per company and period."""
     return _metric_group(spark, tables_dir, "ebit_ebitda")
 
 
 def margins(spark, tables_dir):
+    """Gross and operating margin per company and period."""
     return _metric_group(spark, tables_dir, "margins")
 
 
 def return_ratios(spark, tables_dir):
+    """Return on assets and on equity per company and period."""
     return _metric_group(spark, tables_dir, "return_ratios")
 
 
 def turnover_ratios(spark, tables_dir):
+    """Asset and receivables turnover per company and period."""
     return _metric_group(spark, tables_dir, "turnover_ratios")
 
 
 def interest_coverage(spark, tables_dir):
+    """Operating income over interest expense per company and period."""
     return _metric_group(spark, tables_dir, "interest_coverage")
 
 
 def liquidity_ratios(spark, tables_dir):
+    """Current, quick and cash ratios per company and period."""
     return _metric_group(spark, tables_dir, "liquidity_ratios")
 
 
 def leverage_ratios(spark, tables_dir):
+    """Debt to equity and debt to assets per company and period."""
     return _metric_group(spark, tables_dir, "leverage_ratios")
 
 
@@ -265,26 +293,32 @@ def _fx_decoded(spark, tables_dir):
 
 
 def fx_observations_decode(spark, tables_dir):
+    """Typed FX observations of known series, missing values removed."""
     return _fx_decoded(spark, tables_dir).drop("units")
 
 
 def fx_monthly_average(spark, tables_dir):
+    """Monthly US-dollar rate of each daily FX series, rounded to four decimals."""
     return fxo.fx_monthly_average(_fx_decoded(spark, tables_dir))
 
 
 def fx_frequency_fallback(spark, tables_dir):
+    """The series frequency (daily, else monthly, else quarterly) supplying each currency."""
     return fxo.fx_frequency_fallback(_fx_decoded(spark, tables_dir))
 
 
 def fx_quarter_expand(spark, tables_dir):
+    """Quarterly FX observations spread over the three months of their quarter."""
     return fxo.fx_quarter_expand(_fx_decoded(spark, tables_dir))
 
 
 def fx_rates_build(spark, tables_dir):
+    """Monthly US-dollar value of one unit of each currency from its best series."""
     return fxo.fx_rates_build(_fx_decoded(spark, tables_dir))
 
 
 def fx_convert(spark, tables_dir):
+    """Statement and metric rows converted to US dollars, with missing rates flagged."""
     return _plan(spark, tables_dir).converted().select(
         "symbol",
         "item",
@@ -302,26 +336,31 @@ def _usd_rows(spark, tables_dir) -> DataFrame:
 
 
 def statement_sequential_change(spark, tables_dir):
+    """Change of each flow item against its previous period of the same frequency."""
     t = _t(spark, tables_dir)
     return co.statement_sequential_change(_usd_rows(spark, tables_dir), t.companies)
 
 
 def statement_yoy_change(spark, tables_dir):
+    """Change of each flow item against the previous available year's same period."""
     t = _t(spark, tables_dir)
     return co.statement_yoy_change(_usd_rows(spark, tables_dir), t.companies)
 
 
 def load_report(spark, tables_dir):
+    """Per company, converted statement rows written and whether it loaded."""
     return st.load_report(_t(spark, tables_dir).companies, _plan(spark, tables_dir).converted())
 
 
 def statement_wide(spark, tables_dir):
+    """Per company and statement, items as rows and US-dollar values per period, newest first."""
     plan = _plan(spark, tables_dir)
     rows = so.statement_order(_usd_rows(spark, tables_dir), plan.i.concept_map)
     return rs.statement_wide(rows, plan.i.companies)
 
 
 def statements_build(spark, tables_dir):
+    """Whole statement job: validated filings and vendor pages to published statement tables."""
     return builds.statements_build(spark, _t(spark, tables_dir))
 
 
@@ -331,38 +370,47 @@ def _relabelled_ratios(spark, tables_dir):
 
 
 def ratio_period_relabel(spark, tables_dir):
+    """Latest vendor ratio rows with Q4 as FY and half-year Q2 as H1."""
     return _relabelled_ratios(spark, tables_dir)
 
 
 def attach_company_metadata(spark, tables_dir):
+    """Relabelled ratio rows with company attributes and a lower-case symbol."""
     return ro.attach_company_metadata(_relabelled_ratios(spark, tables_dir), _t(spark, tables_dir).companies)
 
 
 def ratio_order(spark, tables_dir):
+    """Ratio rows numbered per company by ratio name and period."""
     return ro.ratio_order(_relabelled_ratios(spark, tables_dir)).drop("value")
 
 
 def ratio_sequential_change(spark, tables_dir):
+    """Change of each ratio against its previous row of the same period family."""
     return co.ratio_sequential_change(attach_company_metadata(spark, tables_dir))
 
 
 def ratio_yoy_change(spark, tables_dir):
+    """Change of each ratio against the previous row of the same period type."""
     return co.ratio_yoy_change(attach_company_metadata(spark, tables_dir))
 
 
 def ratio_wide(spark, tables_dir):
+    """Per company, ratios as rows and a value column per period, newest first."""
     return rs.ratio_wide(attach_company_metadata(spark, tables_dir))
 
 
 def ratio_peer_benchmark(spark, tables_dir):
+    """Each company's ratio against its sector's median for the same ratio and period."""
     return ro.ratio_peer_benchmark(attach_company_metadata(spark, tables_dir))
 
 
 def ratios_build(spark, tables_dir):
+    """Whole ratio job: vendor ratio pages to published ratio tables and views."""
     return builds.ratios_build(spark, _t(spark, tables_dir))
 
 
 def period_order(spark, tables_dir):
+    """Year and the three within-year ranks of every period header in use."""
     from ledgerlake.functions.periods import (
         PIVOT_PERIOD_RANK,
         RATIO_PIVOT_PERIOD_RANK,
@@ -395,6 +443,7 @@ def _bars(spark, tables_dir) -> DataFrame:
 
 
 def price_bars_decode(spark, tables_dir, years: int = 5, as_of=None):
+    """Dated OHLCV rows within a look-back window ending at the latest bar."""
     bars = _t(spark, tables_dir).price_bars
     if as_of is None:
         as_of = bars.agg(F.max(po.bar_date(F.col("t")))).first()[0]
@@ -407,31 +456,38 @@ def check_keys(spark, tables_dir):
 
 
 def dollar_volume(spark, tables_dir):
+    """Adjusted close and traded dollar value per daily bar."""
     b = _bars(spark, tables_dir)
     return b.select("symbol", "date", F.col("close").alias("adjusted_close"), po.dollar_volume(F.col("close"), F.col("volume")).alias("dollar_volume"))
 
 
 def daily_change(spark, tables_dir):
+    """Percent change of each bar's close from the previous bar."""
     return po.with_returns(_bars(spark, tables_dir)).select("symbol", "date", "close", "previous_close", "change")
 
 
 def log_return(spark, tables_dir):
+    """Log return of each bar's close against the previous bar."""
     return po.with_returns(_bars(spark, tables_dir)).select("symbol", "date", "log_return")
 
 
 def rolling_volatility(spark, tables_dir, n: int = po.TRADING_DAYS):
+    """Annualised volatility of the last n daily log returns per symbol and date."""
     return po.with_volatility(po.with_returns(_bars(spark, tables_dir)), n).select("symbol", "date", "volatility_past_year")
 
 
 def moving_average_signal(spark, tables_dir):
+    """50- and 200-day moving averages of close and whether the short is above."""
     return po.moving_average_signal(_bars(spark, tables_dir))
 
 
 def prices_build(spark, tables_dir):
+    """Whole price job: enriched daily bars, published with a monthly summary."""
     return builds.prices_build(spark, _t(spark, tables_dir))
 
 
 def monthly_price_summary(spark, tables_dir):
+    """Per company and month: mean adjusted close, volume, dollar volume and range."""
     t = _t(spark, tables_dir)
     return po.monthly_price_summary(po.prices_build(_bars(spark, tables_dir), t.companies), t.companies)
 
@@ -458,6 +514,7 @@ def upsert_by_key(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF):
 
 
 def price_bars_stream_upsert(spark, tables_dir):
+    """Latest bar per symbol and day, kept current from price bars read as a stream."""
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "price_bars"),
@@ -467,6 +524,7 @@ def price_bars_stream_upsert(spark, tables_dir):
 
 
 def filing_facts_stream_ingest(spark, tables_dir):
+    """One chosen fact per filer, concept, unit and period, kept current from a stream."""
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "filing_facts"),
@@ -481,22 +539,27 @@ def _screener_decoded(spark, tables_dir):
 
 
 def screener_decode(spark, tables_dir):
+    """Screener payloads as one row per company, batch and metric code."""
     return _screener_decoded(spark, tables_dir)
 
 
 def screener_merge(spark, tables_dir):
+    """One value per company and metric code across batches, lowest batch first."""
     return sc.screener_merge(_screener_decoded(spark, tables_dir))
 
 
 def nan_to_null(spark, tables_dir):
+    """Screener values as finite numbers, with unreadable values NULL."""
     return sc.nan_to_null(_screener_decoded(spark, tables_dir))
 
 
 def infer_column_types(spark, tables_dir):
+    """Numeric, date or text class of each screener metric code."""
     return sc.infer_column_types(sc.screener_merge(_screener_decoded(spark, tables_dir)))
 
 
 def screener_conform(spark, tables_dir):
+    """One typed wide screener row per company, descriptive columns first."""
     return sc.screener_wide(_screener_decoded(spark, tables_dir))
 
 
@@ -505,18 +568,22 @@ def _screener_long(spark, tables_dir):
 
 
 def screener_build(spark, tables_dir):
+    """Whole screener job: long metrics table, upserted wide table and peer summary."""
     return builds.screener_build(spark, _t(spark, tables_dir))
 
 
 def screener_summary(spark, tables_dir):
+    """Peer statistics of every screener metric over 33 grouping sets."""
     return sc.screener_summary(_screener_long(spark, tables_dir))
 
 
 def screener_summary_approx(spark, tables_dir):
+    """Peer statistics over the same grouping sets with an approximate median."""
     return sc.screener_summary_approx(_screener_long(spark, tables_dir))
 
 
 def sector_benchmark(spark, tables_dir):
+    """Each company's screener metric against its sector and industry median."""
     return sc.sector_benchmark(_screener_long(spark, tables_dir))
 
 
@@ -532,13 +599,16 @@ def _landed(spark, tables_dir) -> dict[str, DataFrame]:
 
 
 def catalog_inventory(spark, tables_dir):
+    """Every landed table's columns with their types and the table's row count."""
     return lk.catalog_inventory(spark, _landed(spark, tables_dir))
 
 
 def lake_normalize_names(spark, tables_dir, schema: str = "public"):
+    """Cleaned lake table and column names with collisions flagged."""
     return lk.lake_normalize_names(spark, _landed(spark, tables_dir), schema)
 
 
 def lake_replicate(spark, tables_dir, schema: str = "public"):
+    """Every landed table copied into the lake under cleaned names, with a report."""
     lake = st.TableStore(spark, f"{st.store_root(spark)}/{builds.run_table_name('lake')}")
     return lk.lake_replicate(spark, _landed(spark, tables_dir), lake, schema)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.decontamination import decontaminate
 from ledgerlake.llm.line_dedup import remove_repeated_lines
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.sharding import shard_documents
+from ledgerlake.llm.simhash import near_groups
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +40,14 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_documents(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the smallest id among its near-duplicates."""
+    groups = near_groups(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def decontaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark, not even with a few misprints."""
+    return decontaminate(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

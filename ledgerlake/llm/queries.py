@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.decontamination import decontaminate
 from ledgerlake.llm.line_dedup import remove_repeated_lines
 from ledgerlake.llm.mixing import mix_sources
+from ledgerlake.llm.private_data import find_private_data
+from ledgerlake.llm.quality_model import KEEP, learn_ranking, quality_score
+from ledgerlake.llm.quality_rules import COUNTS, apply_rules
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.simhash import near_groups
 
@@ -51,3 +54,25 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decontaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark, not even with a few misprints."""
     return decontaminate(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in each document, with parts and variants."""
+    found = find_private_data(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labels of three quarters of the ids."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    score = quality_score(learn_ranking(docs, labels.filter(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP).cast("int"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defects of each document, and whether it reads like those labelled as good."""
+    trusted = _table(spark, tables_dir, "labels").filter("quality = 1")
+    judged = apply_rules(_table(spark, tables_dir, "documents"), trusted)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "likeness")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import decontaminate
@@ -13,12 +13,18 @@ from ledgerlake.llm.quality_model import KEEP, learn_ranking, quality_score
 from ledgerlake.llm.quality_rules import COUNTS, apply_rules
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.simhash import near_groups
+from ledgerlake.llm.word_model import learn_words, score_texts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """Whether a document's id puts it in the one part of ``parts`` that nothing is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources weighted 5, 2, 1 in turn takes."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
@@ -65,7 +71,7 @@ def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learned from the labels of three quarters of the ids."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    held_out = _held_out(4)
     score = quality_score(learn_ranking(docs, labels.filter(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP).cast("int"))
@@ -76,3 +82,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = _table(spark, tables_dir, "labels").filter("quality = 1")
     judged = apply_rules(_table(spark, tables_dir, "documents"), trusted)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "likeness")
+
+
+def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a word model of six sevenths of the ids."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = learn_words(docs.filter(~_held_out(7)))
+    scores = score_texts(docs, model).withColumns({"held_out": _held_out(7), "train_tokens": F.lit(model.n_tokens).cast("bigint")})
+    scores = scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "ledgerlake.store.dir"
 _LOCAL_ROOTS: dict[int, str] = {}
+_STAGES: dict[int, tuple[DataFrame, str]] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -59,4 +60,15 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/ledgerlake-stages/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.parquet(path)
+    _STAGES[id(stage)] = (stage, path)
+    return stage
+
+
+def drop_stage(stage: DataFrame) -> None:
+    """Delete the files of a stage that this session wrote and nothing will read again."""
+    held, path = _STAGES.pop(id(stage), (None, None))
+    if held is stage:
+        sc = stage.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)

@@ -13,6 +13,7 @@ from ledgerlake.llm.quality_model import KEEP, learn_ranking, quality_score
 from ledgerlake.llm.quality_rules import COUNTS, apply_rules
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.simhash import near_groups
+from ledgerlake.llm.substring_dedup import remove_repeated_bytes
 from ledgerlake.llm.word_model import learn_words, score_texts
 
 
@@ -91,3 +92,9 @@ def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = score_texts(docs, model).withColumns({"held_out": _held_out(7), "train_tokens": F.lit(model.n_tokens).cast("bigint")})
     scores = scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands earlier in the corpus, and a digest of what is left."""
+    cut = remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -64,7 +64,7 @@ class ItemSearch:
     def found(self, text: str) -> Iterator[tuple[int, int]]:
         """Item id and distance of each item in ``text``."""
         starts = defaultdict(set)
-        for end, pieces in self.pieces.iter(text):
+        for end, pieces in self.pieces.iter(text) if self.items else ():
             for n, piece_end in pieces:
                 starts[n].add(end + 1 - piece_end)
         for n, begins in starts.items():

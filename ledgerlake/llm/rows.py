@@ -17,8 +17,9 @@ def packed(docs: DataFrame, **added: Column) -> DataFrame:
 def unpacked(df: DataFrame, columns: list[str], **results: Column) -> DataFrame:
     """The input columns again, then ``results``; a result replaces an input column of its name."""
     taken = {n.lower() for n in results}
+    made = df.select("row", *[c.alias(f"result_{i}") for i, c in enumerate(results.values())])
     kept = [F.col("row").getField(c).alias(c) for c in columns if c.lower() not in taken]
-    return df.select(*kept, *[c.alias(n) for n, c in results.items()])
+    return made.select(*kept, *[F.col(f"result_{i}").alias(n) for i, n in enumerate(results)])
 
 
 def n_words(text: Column) -> Column:

@@ -37,15 +37,18 @@ def permuted(spark, number: Column, n: int, seed: int = SEED) -> Column:
 
     The Feistel network permutes the smallest near-square grid that holds n numbers. A number that
     leaves the range is permuted again until it is back. Fewer than sqrt(n) + 1 grid numbers lie
-    outside, and the longest walk through them is measured here, so that every row returns.
+    outside, and the longest walk through them is measured here, so that every row returns. Once a
+    step brings none of them back, those left go round among themselves and no row meets them.
     """
     left = isqrt(max(n - 1, 0)) + 1
     right = max(1, -(-n // left))
-    walks, outside = 0, spark.range(n, left * right).toDF("p")
-    while outside.limit(1).count():
+    walks, left_outside, outside = 0, left * right - n, spark.range(n, left * right).toDF("p")
+    while left_outside:
         walks += 1
-        stepped = outside.select(_feistel(F.col("p"), left, right, seed).alias("p")).filter(F.col("p") >= n)
-        outside = cut_lineage(stepped, "walk")
+        outside = cut_lineage(outside.select(_feistel(F.col("p"), left, right, seed).alias("p")).filter(F.col("p") >= n), "walk")
+        before, left_outside = left_outside, outside.count()
+        if left_outside == before:
+            break
     once = _feistel(number, left, right, seed)
     again = F.array_repeat(F.lit(0), walks)
     return F.aggregate(again, once, lambda p, _: F.when(p < n, p).otherwise(_feistel(p, left, right, seed)))

@@ -93,10 +93,22 @@ def _found(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     return found
 
 
+def _repeats_apart(found: pd.DataFrame) -> pd.DataFrame:
+    """Marks spans that one task reads again as ``later`` and takes them out of their buckets.
+
+    So a task adds each span to a bucket once, however often its texts repeat it.
+    """
+    found = found.sort_values(["bucket", "rank", "id", "at"], ignore_index=True)
+    found["later"] = found.duplicated(["bucket", "rank"])
+    alone = _mixed(np.arange(len(found), dtype=np.uint64) * np.uint64(_STEP) ^ found["at"].to_numpy().astype(np.uint64)).view(np.int64)
+    found["bucket"] = np.where(found["later"], alone, found["bucket"])
+    return found
+
+
 def _read_spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = [(i, p, *s) for i, p, t in zip(frame["id"], frame["place"], frame["text"]) for s in spans(t)]
-        yield _found(rows, ["id", "place", "bucket", "rank", "at", "n"])
+        yield _repeats_apart(_found(rows, ["id", "place", "bucket", "rank", "at", "n"]))
 
 
 def _read_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,10 +158,10 @@ def _sized(stage: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``id``, ``place`` and ``runs`` of every text with bytes that stand earlier."""
     keyed = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), _place().alias("place"), "text")
-    sample = keyed.mapInPandas(_read_spans, "id bigint, bucket bigint, rank bigint, at bigint, n int")
+    sample = keyed.mapInPandas(_read_spans, "id bigint, bucket bigint, rank bigint, at bigint, n int, later boolean")
     bucket = Window.partitionBy("bucket").orderBy("rank", "id", "at")
     whole = Window.partitionBy("bucket").orderBy("rank", "id", "at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = F.coalesce(F.lag("rank").over(bucket) == F.col("rank"), F.lit(False))
+    later = F.col("later") | F.coalesce(F.lag("rank").over(bucket) == F.col("rank"), F.lit(False))
     judged = sample.withColumns({"later": later, "mixed": F.first("rank").over(whole) != F.last("rank").over(whole)})
     judged = cut_lineage(judged.filter("later or mixed").select("id", "at", "n", "later"), "suffix-spans")
     unsure = _sized(cut_lineage(_by_text(judged.filter("not later")), "suffix-unsure"))

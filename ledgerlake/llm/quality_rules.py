@@ -20,6 +20,8 @@ from ledgerlake.llm.grams import gram_buckets
 BITS = 14
 #: Least mean log-likelihood ratio (in nats for each n-gram) of a document that is kept.
 THRESHOLD = -0.2
+#: N-grams of corpus text that the trusted frequencies are blended with.
+PRIOR = 1000
 WINDOW = 5
 BLANKS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -75,8 +77,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     everything = good + rows["rest"].to_numpy(float)
     if not good.sum():
         return np.zeros(1 << BITS)
-    smooth = [(x + 1) / (x.sum() + len(x)) for x in (good, everything)]
-    return np.log(smooth[0] / smooth[1])
+    corpus = (everything + 1) / (everything.sum() + len(everything))
+    return np.log((good + PRIOR * corpus) / (good.sum() + PRIOR) / corpus)
 
 
 def apply_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -43,11 +43,10 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.col("text")
     docs = _table(spark, tables_dir, "documents").select(
         "doc_id",
-        "text",
         (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
-    return shard_documents(docs).select(
+    return shard_documents(docs, content="text_crc32").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -54,33 +54,33 @@ def permuted(spark, number: Column, n: int, seed: int = SEED) -> Column:
     return F.aggregate(again, once, lambda p, _: F.when(p < n, p).otherwise(_feistel(p, left, right, seed)))
 
 
-def numbered(docs: DataFrame, seed: int = SEED) -> tuple[DataFrame, int]:
+def numbered(docs: DataFrame, content: str = "text", seed: int = SEED) -> tuple[DataFrame, int]:
     """Packed rows with a global row ``number`` from 0, and how many there are.
 
     Hash keys are cut into equal ranges; a row's number is the count of rows in earlier ranges plus
     its place in its own. No task sorts more than one range.
     """
-    keys = docs.select(row_key(F.col("doc_id"), F.col("text"), seed).alias("key"))
+    keys = docs.select(row_key(F.col("doc_id"), F.col(content), seed).alias("key"))
     n = docs.count()
     shift = 63 - range_bits(n)
     counts = keys.groupBy(F.shiftright("key", shift).alias("range")).agg(F.count("*").alias("rows"))
     offsets = cut_lineage(
         counts.select("range", (F.sum("rows").over(Window.orderBy("range")) - F.col("rows")).alias("before")), "shard-offsets"
     )
-    rows = packed(docs, key=row_key(F.col("doc_id"), F.col("text"), seed)).withColumn("range", F.shiftright("key", shift))
+    rows = packed(docs, key=row_key(F.col("doc_id"), F.col(content), seed)).withColumn("range", F.shiftright("key", shift))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key"))
     return rows.withColumn("place", place).join(offsets, "range").withColumn("number", F.col("before") + F.col("place") - 1), n
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, content: str = "text", seed: int = SEED) -> DataFrame:
     """Adds ``shard`` and ``slot`` to every row: shards differ by at most one row, slots have no gaps.
 
-    The result depends on the rows' ``doc_id`` and ``text`` alone, not on their order or
-    partitioning. NULLs and empty texts are content like any other; of wholly repeated rows each
+    The result depends on the rows' ``doc_id`` and ``content`` alone, not on their order or
+    partitioning; a table without texts can name a checksum as its content. NULLs and empty texts are content like any other; of wholly repeated rows each
     gets a place of its own. With fewer rows than shards the last shards stay empty, and an empty
     table gives an empty result.
     """
-    rows, n = numbered(docs, seed)
+    rows, n = numbered(docs, content, seed)
     place = rows.withColumn("place", permuted(docs.sparkSession, F.col("number"), n, seed))
     return unpacked(
         place,

@@ -20,6 +20,8 @@ from ledgerlake.llm.grams import gram_buckets
 BITS = 14
 #: Least mean log-likelihood ratio (in nats for each n-gram) of a document that is kept.
 THRESHOLD = -0.2
+#: Trusted documents that the target's frequencies are counted in, at most; drawn by a hash of the id.
+TRUSTED = 50_000
 #: N-grams of corpus text that the trusted frequencies are blended with.
 PRIOR = 1000
 WINDOW = 5
@@ -57,12 +59,13 @@ def defects(text: str | None) -> tuple[int, ...]:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each bucket the log of its frequency in trusted documents over that in all.
 
-    ``trusted`` holds the ``doc_id`` of documents that are known to be good. Each task sums up its
+    ``trusted`` holds the ``doc_id`` of documents that are known to be good; at most ``TRUSTED`` of them
+    are used, few enough to send to every task. The corpus is counted whole. Each task sums up its
     documents first, so that at most 2^BITS rows of it are shuffled. Without trusted documents all
     ratios are 0.
     """
-    ids = trusted.select(F.col("doc_id").alias("trusted")).distinct()
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted"), "left").select("text", F.col("trusted").isNotNull().alias("good"))
+    ids = trusted.select(F.col("doc_id").alias("trusted")).dropna().distinct().orderBy(F.xxhash64("trusted"), "trusted").limit(TRUSTED)
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("trusted"), "left").select("text", F.col("trusted").isNotNull().alias("good"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = np.zeros((2, 1 << BITS), np.int64)

@@ -2,7 +2,7 @@
 
 Each job reads the landed Parquet tables it needs from ``tables_dir`` and returns its result
 lazily (except where it must publish tables first). Jobs that publish write under the session's
-table store (``ledgerlake.store.dir``, else a folder inside ``spark.checkpoint.dir``).
+table store (``spark.ledgerlake.store.dir``, else a folder inside ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -518,7 +518,7 @@ def price_bars_stream_upsert(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "price_bars"),
-        builds.source_table_name("price_bars_latest", tables_dir),
+        builds.source_table_name("price_bars_latest", su.source_version(spark, table_path(tables_dir, "price_bars"))),
         su.normalize_bars, su.choose_bars
     )
 
@@ -528,7 +528,7 @@ def filing_facts_stream_ingest(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "filing_facts"),
-        builds.source_table_name("filing_facts_current", tables_dir),
+        builds.source_table_name("filing_facts_current", su.source_version(spark, table_path(tables_dir, "filing_facts"))),
         su.normalize_facts, su.choose_facts
     )
 

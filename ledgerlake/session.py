@@ -1,7 +1,7 @@
 """Where jobs keep what they write: checkpoints and stored tables.
 
 On a cluster both live under the shared folder named by ``spark.checkpoint.dir``. A stored
-table root can be set apart with ``ledgerlake.store.dir``. Only a local session without any
+table root can be set apart with ``spark.ledgerlake.store.dir``. Only a local session without any
 setting gets a fresh private folder, which keeps tests self-contained.
 """
 
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-STORE_CONF = "ledgerlake.store.dir"
+STORE_CONF = "spark.ledgerlake.store.dir"
 _LOCAL_ROOTS: dict[int, str] = {}
 _STAGES: dict[int, tuple[DataFrame, str]] = {}
 

@@ -107,7 +107,7 @@ def run_stream_upsert(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if name.endswith(".parquet") and "." in name:
+    if not _status(spark, source_path).isDirectory():
         # A single landed file: watch its folder, admitting only that file name.
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
@@ -124,5 +124,20 @@ def run_stream_upsert(
     return current
 
 
+def _status(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder)
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """What a stream's table and checkpoint are named after.
+
+    A folder keeps its name while files are added. A single file that is replaced in place counts as
+    a new source, because a stream never reads a path again.
+    """
+    status = _status(spark, path)
+    return path if status.isDirectory() else f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def _keys_of(choose) -> list[str]:
     return {choose_facts: FACT_KEY, choose_bars: BAR_KEY}[choose]

@@ -355,7 +355,8 @@ def load_report(spark, tables_dir):
 def statement_wide(spark, tables_dir):
     """Per company and statement, items as rows and US-dollar values per period, newest first."""
     plan = _plan(spark, tables_dir)
-    rows = so.statement_order(_usd_rows(spark, tables_dir), plan.i.concept_map)
+    usd = plan.published().drop("value").withColumnRenamed("usd_value", "value")
+    rows = so.statement_order(usd, plan.i.concept_map)
     return rs.statement_wide(rows, plan.i.companies)
 
 

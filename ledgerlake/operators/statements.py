@@ -20,8 +20,11 @@ from ledgerlake.functions.periods import (
     statement_sort_order,
 )
 from ledgerlake.functions.text import label_key, normalize_cik, strip_ws
+from ledgerlake.operators.filings import SHARE_ITEMS
 from ledgerlake.operators.vocabulary import item_sort_orders, non_additive_items
 
+PER_SHARE_ITEMS = ["EPS Basic", "EPS Diluted"]
+RATE_ITEMS = ["Effective Tax Rate"]
 MERGED_COLUMNS = ["symbol", "item", "header", "statement_type", "period_date", "value", "currency", "source"]
 TAGGED_COLUMNS = MERGED_COLUMNS + ["derived_tag"]
 
@@ -317,3 +320,18 @@ def statement_order(rows: DataFrame, concept_map: DataFrame, metric_orders: Data
     return staged.withColumn("sort_key", (F.row_number().over(by_symbol) - 1).cast("int")).withColumn(
         "extracted_order", F.row_number().over(by_item).cast("int")
     ).drop("_soi", "_year", "_rank")
+
+
+def vendor_units(rows: DataFrame) -> DataFrame:
+    """Units of vendor values that are not amounts of money.
+
+    Vendor pages name one currency for all items. Share counts and rates must not be converted, and
+    values per share must keep their decimals.
+    """
+    unit = (
+        F.when(F.col("item").isin(SHARE_ITEMS), F.lit("SHARES"))
+        .when(F.col("item").isin(PER_SHARE_ITEMS), F.concat("currency", F.lit("/SHARES")))
+        .when(F.col("item").isin(RATE_ITEMS), F.lit("PURE"))
+        .otherwise(F.col("currency"))
+    )
+    return rows.withColumn("currency", F.when(F.col("source") == "vendor", unit).otherwise(F.col("currency")))

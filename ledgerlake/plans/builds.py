@@ -67,7 +67,7 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     plan, quarantined = plan_for(spark, t.tables_dir, validated=True)
     inputs = plan.i
     store.publish(quarantined, "filing_facts_quarantine")
-    converted = plan.converted()
+    converted = plan.published()
     tagged = converted.withColumn(
         "filing_type",
         F.coalesce(F.col("derived_tag"), F.when(F.col("source") == "vendor", F.lit("Scraped-JSON")).otherwise(F.col("source"))),

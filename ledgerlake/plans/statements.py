@@ -167,6 +167,10 @@ class StatementPlan:
     def converted(self) -> DataFrame:
         return self._memo("converted", lambda: fxo.fx_convert(self.statement_rows(), self.rates()))
 
+    def published(self) -> DataFrame:
+        """The rows converted with vendor share counts, per-share values and rates in their own units."""
+        return self._memo("published", lambda: fxo.fx_convert(so.vendor_units(self.statement_rows()), self.rates()))
+
 
 STATEMENT_TABLES = [
     "companies",

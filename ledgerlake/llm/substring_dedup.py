@@ -26,7 +26,11 @@ from ledgerlake.session import cut_lineage
 LENGTH = 100
 SAMPLED = 48
 #: Starts of stretches handled at once; longer texts are taken in parts.
-PART = 1 << 20
+PART = 1 << 18
+#: Rows found that a task holds at once, whatever the number and length of the texts they come from.
+HELD_ROWS = 1 << 17
+#: Texts cut at once.
+CUT_ROWS = 1000
 #: Stored bytes up to which a table of places is sent to every task rather than joined by a shuffle.
 SENT_BYTES = 16 << 20
 
@@ -93,10 +97,22 @@ def _found(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     return found
 
 
+def _in_groups(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    held, n = [], 0
+    for row in rows:
+        held.append(row)
+        n += len(row[-1])
+        if n >= HELD_ROWS:
+            yield _found(held, columns)
+            held, n = [], 0
+    if held:
+        yield _found(held, columns)
+
+
 def _repeats_apart(found: pd.DataFrame) -> pd.DataFrame:
-    """Marks spans that one task reads again as ``later`` and takes them out of their buckets.
+    """Marks spans that a task reads again as ``later`` and takes them out of their buckets.
 
-    So a task adds each span to a bucket once, however often its texts repeat it.
+    So the spans held at once add each one to a bucket once, however often the texts repeat it.
     """
     found = found.sort_values(["bucket", "rank", "id", "at"], ignore_index=True)
     found["later"] = found.duplicated(["bucket", "rank"])
@@ -106,23 +122,24 @@ def _repeats_apart(found: pd.DataFrame) -> pd.DataFrame:
 
 
 def _read_spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = [(i, p, *s) for i, p, t in zip(frame["id"], frame["place"], frame["text"]) for s in spans(t)]
-        yield _repeats_apart(_found(rows, ["id", "place", "bucket", "rank", "at", "n"]))
+    rows = ((i, p, *s) for frame in frames for i, p, t in zip(frame["id"], frame["place"], frame["text"]) for s in spans(t))
+    yield from map(_repeats_apart, _in_groups(rows, ["id", "place", "bucket", "rank", "at", "n"]))
 
 
-def _read_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of the single stretches at the places listed with each text."""
+def _stretches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     for frame in frames:
-        rows = []
         for i, p, text, listed in zip(frame["id"], frame["place"], frame["text"], frame["listed"]):
             wanted = np.array([(r["at"], r["n"]) for r in listed]) - [p, 0]
             for offset, data in _parts(text):
                 mine = wanted[(wanted[:, 0] >= offset) & (wanted[:, 0] < offset + PART)]
                 if len(mine):
                     starts = np.concatenate([np.arange(s, s + n) for s, n in mine])
-                    rows.append((i, p, rolling(data, (LENGTH,))[0][starts - offset].view(np.int64), starts))
-        yield _found(rows, ["id", "place", "stretch", "at"])
+                    yield i, p, rolling(data, (LENGTH,))[0][starts - offset].view(np.int64), starts
+
+
+def _read_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the single stretches at the places listed with each text."""
+    yield from _in_groups(_stretches(frames), ["id", "place", "stretch", "at"])
 
 
 def runs(listed, place: int) -> list[tuple[int, int]]:
@@ -182,7 +199,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f[i : i + CUT_ROWS] for f in frames for i in range(0, len(f), CUT_ROWS)):
             rows = []
             for doc_id, text, listed in zip(frame["doc_id"], frame["text"], frame["runs"]):
                 data = (text or "").encode("utf-8", "surrogatepass")

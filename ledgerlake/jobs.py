@@ -331,6 +331,13 @@ def fx_convert(spark, tables_dir):
     )
 
 
+def _published(spark, tables_dir, rows: DataFrame, table: str) -> DataFrame:
+    """Rebuilds a table of the folder's warehouse from ``rows`` and returns what is stored."""
+    store = st.TableStore(spark, st.warehouse_root(spark, tables_dir))
+    store.publish(rows, table)
+    return store.read(table)
+
+
 def _usd_rows(spark, tables_dir) -> DataFrame:
     return _plan(spark, tables_dir).converted().drop("value").withColumnRenamed("usd_value", "value")
 
@@ -338,13 +345,15 @@ def _usd_rows(spark, tables_dir) -> DataFrame:
 def statement_sequential_change(spark, tables_dir):
     """Change of each flow item against its previous period of the same frequency."""
     t = _t(spark, tables_dir)
-    return co.statement_sequential_change(_usd_rows(spark, tables_dir), t.companies)
+    changes = co.statement_sequential_change(_usd_rows(spark, tables_dir), t.companies)
+    return _published(spark, tables_dir, changes, "statement_sequential_change")
 
 
 def statement_yoy_change(spark, tables_dir):
     """Change of each flow item against the previous available year's same period."""
     t = _t(spark, tables_dir)
-    return co.statement_yoy_change(_usd_rows(spark, tables_dir), t.companies)
+    changes = co.statement_yoy_change(_usd_rows(spark, tables_dir), t.companies)
+    return _published(spark, tables_dir, changes, "statement_yoy_change")
 
 
 def load_report(spark, tables_dir):
@@ -490,17 +499,17 @@ def prices_build(spark, tables_dir):
 def monthly_price_summary(spark, tables_dir):
     """Per company and month: mean adjusted close, volume, dollar volume and range."""
     t = _t(spark, tables_dir)
-    return po.monthly_price_summary(po.prices_build(_bars(spark, tables_dir), t.companies), t.companies)
+    summary = po.monthly_price_summary(po.prices_build(_bars(spark, tables_dir), t.companies), t.companies)
+    return _published(spark, tables_dir, summary, "monthly_price_summary")
 
 
 def _split_by_cutoff(spark, tables_dir, cutoff: str):
     from datetime import datetime, timezone
 
     bars = _t(spark, tables_dir).price_bars
-    cut = int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
-    landed = F.unix_micros(F.col("landed_at"))
-    old = po.latest_bars(bars.filter(landed < F.lit(cut)))
-    new = po.latest_bars(bars.filter(landed >= F.lit(cut)))
+    cut = F.timestamp_micros(F.lit(int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp() * 1_000_000)))
+    old = po.latest_bars(bars.filter(F.col("landed_at") < cut))
+    new = po.latest_bars(bars.filter(F.col("landed_at") >= cut))
     return old, new
 
 
@@ -575,7 +584,7 @@ def screener_build(spark, tables_dir):
 
 def screener_summary(spark, tables_dir):
     """Peer statistics of every screener metric over 33 grouping sets."""
-    return sc.screener_summary(_screener_long(spark, tables_dir))
+    return _published(spark, tables_dir, sc.screener_summary(_screener_long(spark, tables_dir)), "screener_summary")
 
 
 def screener_summary_approx(spark, tables_dir):
@@ -610,6 +619,6 @@ def lake_normalize_names(spark, tables_dir, schema: str = "public"):
 
 
 def lake_replicate(spark, tables_dir, schema: str = "public"):
-    """Every landed table copied into the lake under cleaned names, with a report."""
-    lake = st.TableStore(spark, f"{st.store_root(spark)}/{builds.run_table_name('lake')}")
+    """Every landed table copied over its last copy in the lake, under cleaned names, with a report."""
+    lake = st.TableStore(spark, f"{st.warehouse_root(spark, tables_dir)}/lake")
     return lk.lake_replicate(spark, _landed(spark, tables_dir), lake, schema)

@@ -47,9 +47,10 @@ def decode_bars(bars: DataFrame) -> DataFrame:
 
 def price_bars_decode(bars: DataFrame, as_of, years: int = 5) -> DataFrame:
     """Dated OHLCV rows within ``years`` x 365 + 30 days up to ``as_of``; repeats kept."""
-    typed = decode_bars(bars)
-    start = F.date_sub(F.lit(as_of).cast("date"), years * 365 + 30)
-    return typed.filter((F.col("date") >= start) & (F.col("date") <= F.lit(as_of).cast("date")))
+    last = F.unix_date(F.lit(as_of).cast("date")).cast("bigint")
+    first = last - (years * 365 + 30)
+    # Bounds on the landed column itself, so that they reach the Parquet scan.
+    return decode_bars(bars.filter((F.col("t") >= first * MS_PER_DAY) & (F.col("t") < (last + 1) * MS_PER_DAY)))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:

@@ -92,12 +92,19 @@ def ratios_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     relabelled = ro.ratio_period_relabel(pg.ratio_pages_decode(t.ratio_pages))
     ordered = ro.ratio_order(relabelled)
-    attached = ro.attach_company_metadata(ordered.drop("sort_key", "extracted_order"), t.companies)
-    numbered = ordered.select(
-        F.lower("symbol").alias("symbol"), "item", "period_date", "sort_key", "extracted_order"
-    )
+    attached = cmp.attach_attributes(ordered.dropna(subset=["symbol", "item", "period_date"]), t.companies)
     ratios = cut_lineage(
-        attached.join(numbered, ["symbol", "item", "period_date"], "inner").withColumn("statement_type", F.lit("Financial Ratios"))
+        attached.select(
+            F.lower("symbol").alias("symbol"),
+            "item",
+            "period_date",
+            "header",
+            "value",
+            *cmp.ATTRIBUTE_COLUMNS,
+            "sort_key",
+            "extracted_order",
+            F.lit("Financial Ratios").alias("statement_type"),
+        )
     )
     store.publish_all(
         {
@@ -128,8 +135,8 @@ def prices_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
 def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None = None) -> DataFrame:
     """Screener payloads to a long numeric table; upserts the wide table; rebuilds the summary."""
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
-    decoded = sc.screener_decode(t.screener_batches)
-    long = cut_lineage(sc.screener_build(t.screener_batches))
+    decoded = cut_lineage(sc.screener_decode(t.screener_batches))  # payloads are parsed once for both tables
+    long = cut_lineage(sc.screener_long(sc.latest_landed(decoded, t.screener_batches)))
     wide = sc.screener_wide(decoded)
     old = store.read("screener_wide") if store.exists("screener_wide") else None
     store.publish_all(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,7 @@ def lake_replicate(
             rows = lake.read(f"{clean_name_py(schema)}/{target}").count()
             report.append((schema, table, target, rows, "loaded"))
         except Exception:
+            logging.getLogger(__name__).exception("copy of %s failed", table)
             report.append((schema, table, target, None, "failed"))
     out = spark.createDataFrame(
         report, "source_schema string, source_table string, target_table string, row_count bigint, status string"

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.sinks.store import TableStore, warehouse_root
 
 
 @pytest.mark.parametrize("form", ["folder", "replaced"])
@@ -29,3 +30,21 @@ def test_stream_equals_batch(spark, sf001, tmp_path, form):
 def test_melt_keeps_metrics_with_unreadable_values(spark, sf001):
     pairs = [job(spark, sf001).select("symbol", "metric_value").count() for job in (jobs.screener_build, jobs.screener_melt)]
     assert pairs[0] == pairs[1] > 0
+
+
+def test_summaries_are_rebuilt_as_stored_tables(spark, sf001):
+    store = TableStore(spark, warehouse_root(spark, sf001))
+    for name in ("monthly_price_summary", "screener_summary"):
+        first = getattr(jobs, name)(spark, sf001)
+        before = len(store.versions(name))
+        again = getattr(jobs, name)(spark, sf001)
+        assert len(store.versions(name)) == before + 1
+        assert first.count() == again.count() == store.read(name).count() > 0
+
+
+def test_ratio_build_keeps_every_attached_ratio(spark, sf001):
+    built = jobs.ratios_build(spark, sf001)
+    attached = jobs.attach_company_metadata(spark, sf001)
+    rows = sorted(map(repr, attached.collect()))
+    assert rows and sorted(map(repr, built.select(attached.columns).collect())) == rows
+    assert built.groupBy("symbol", "sort_key").count().filter("count > 1").isEmpty()

@@ -4,6 +4,7 @@ table (a single-partition exchange), and filters reach the scan."""
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.sinks.store import TableStore
 
 CHECKED = [
     "quarterly_revenue_yoy",
@@ -29,9 +30,22 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def published(monkeypatch):
+    """Plans of the tables that a job publishes, which its result only reads back."""
+    plans, publish = [], TableStore.publish
+
+    def noted(self, df, *args, **options):
+        plans.append(plan_text(df))
+        return publish(self, df, *args, **options)
+
+    monkeypatch.setattr(TableStore, "publish", noted)
+    return plans
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_no_python_udf_or_cartesian(spark, sf001, name):
-    text = plan_text(getattr(jobs, name)(spark, sf001))
+def test_no_python_udf_or_cartesian(spark, sf001, published, name):
+    text = "\n".join([plan_text(getattr(jobs, name)(spark, sf001)), *published])
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "SinglePartition" not in text
@@ -44,3 +58,10 @@ def test_filing_filters_and_pruning_reach_the_scan(spark, sf001):
     pushed = scan.split("PushedFilters: [")[1].split("]")[0]
     assert {"IsNotNull(fy)", "IsNotNull(fp)", "IsNotNull(start_date)"} <= set(pushed.split(", "))
     assert "landed_at" not in scan.split("ReadSchema:")[1] and "accn" not in scan.split("ReadSchema:")[1]
+
+
+def test_price_filters_reach_the_scan(spark, sf001, published):
+    text = plan_text(jobs.price_bars_decode(spark, sf001, years=1))
+    assert "GreaterThanOrEqual(t," in text and "LessThan(t," in text
+    jobs.upsert_by_key(spark, sf001)
+    assert "LessThan(landed_at," in published[0]

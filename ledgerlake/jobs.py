@@ -221,6 +221,11 @@ def drop_reported_metrics(spark, tables_dir):
     return _plan(spark, tables_dir).kept_and_dropped()[1].select(*so.MERGED_COLUMNS)
 
 
+def statement_share_units(spark, tables_dir):
+    """Statement rows with share counts, per-share values and rates in their own units."""
+    return _plan(spark, tables_dir).share_units().select(*so.TAGGED_COLUMNS)
+
+
 def statement_order(spark, tables_dir):
     """Statement rows numbered per company in statement, item, metric and period order."""
     plan = _plan(spark, tables_dir)
@@ -364,8 +369,7 @@ def load_report(spark, tables_dir):
 def statement_wide(spark, tables_dir):
     """Per company and statement, items as rows and US-dollar values per period, newest first."""
     plan = _plan(spark, tables_dir)
-    usd = plan.published().drop("value").withColumnRenamed("usd_value", "value")
-    rows = so.statement_order(usd, plan.i.concept_map)
+    rows = so.statement_order(_usd_rows(spark, tables_dir), plan.i.concept_map)
     return rs.statement_wide(rows, plan.i.companies)
 
 

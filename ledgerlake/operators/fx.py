@@ -148,7 +148,7 @@ def fx_convert(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """US-dollar values: money x rate rounded to tens, per-share amounts to 4 decimals.
 
     Share counts, pure numbers, ratios and margins pass unchanged. A missing rate counts as
-    1.0 and is flagged for codes other than USD.
+    1.0 and is flagged for currencies other than USD; share counts and pure numbers need none.
     """
     code = F.split(F.col("currency"), "/", 2).getItem(0)
     r = F.broadcast(rates.select(F.col("year_month").alias("_ym"), F.col("currency_code").alias("_code"), F.col("rate_to_usd").alias("_rate")))
@@ -157,8 +157,9 @@ def fx_convert(rows: DataFrame, rates: DataFrame) -> DataFrame:
     is_usd = F.coalesce(F.col("_code_of") == "USD", F.lit(False))
     rate = F.when(is_usd | F.col("_rate").isNull(), F.lit(1.0)).otherwise(F.col("_rate"))
     tag = F.col("derived_tag") if "derived_tag" in rows.columns else F.lit(None).cast("string")
+    unitless = F.coalesce(F.col("_code_of").isin("SHARES", "PURE"), F.lit(False))
     passes = (
-        F.coalesce(F.col("_code_of").isin("SHARES", "PURE"), F.lit(False))
+        unitless
         | F.coalesce(tag == "Derived-Ratio", F.lit(False))
         | F.col("item").isin(PASS_THROUGH_ITEMS)
     )
@@ -174,5 +175,5 @@ def fx_convert(rows: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("currency").alias("original_currency"),
         rate.alias("forex_rate_vs_usd"),
         value.alias("usd_value"),
-        (~is_usd & F.col("_rate").isNull()).alias("fx_rate_missing"),
+        (~is_usd & ~unitless & F.col("_rate").isNull()).alias("fx_rate_missing"),
     )

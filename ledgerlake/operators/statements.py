@@ -322,16 +322,17 @@ def statement_order(rows: DataFrame, concept_map: DataFrame, metric_orders: Data
     ).drop("_soi", "_year", "_rank")
 
 
-def vendor_units(rows: DataFrame) -> DataFrame:
-    """Units of vendor values that are not amounts of money.
+def statement_share_units(rows: DataFrame) -> DataFrame:
+    """Units of values that are not amounts of money, so that currency conversion keeps them right.
 
-    Vendor pages name one currency for all items. Share counts and rates must not be converted, and
-    values per share must keep their decimals.
+    Share counts are SHARES whatever their source. Vendor pages name one currency for all items, so
+    their values per share become ``<currency>/SHARES`` and their rates PURE, as filings have them.
     """
+    vendor = F.coalesce(F.col("source") == "vendor", F.lit(False))
     unit = (
         F.when(F.col("item").isin(SHARE_ITEMS), F.lit("SHARES"))
-        .when(F.col("item").isin(PER_SHARE_ITEMS), F.concat("currency", F.lit("/SHARES")))
-        .when(F.col("item").isin(RATE_ITEMS), F.lit("PURE"))
+        .when(vendor & F.col("item").isin(PER_SHARE_ITEMS), F.concat("currency", F.lit("/SHARES")))
+        .when(vendor & F.col("item").isin(RATE_ITEMS), F.lit("PURE"))
         .otherwise(F.col("currency"))
     )
-    return rows.withColumn("currency", F.when(F.col("source") == "vendor", unit).otherwise(F.col("currency")))
+    return rows.withColumn("currency", unit)

@@ -154,11 +154,14 @@ class StatementPlan:
     def rates(self) -> DataFrame:
         return self._memo("rates", lambda: cut_lineage(fxo.fx_rates_build(self.fx_decoded())))
 
+    def share_units(self) -> DataFrame:
+        return self._memo("share_units", lambda: so.statement_share_units(self.kept_and_dropped()[0]))
+
     def statement_rows(self) -> DataFrame:
         """Reported rows (less recomputed metrics) and derived metric rows, before conversion."""
 
         def build():
-            kept = self.kept_and_dropped()[0].withColumn("sort_order_metric", F.lit(0))
+            kept = self.share_units().withColumn("sort_order_metric", F.lit(0))
             derived = self.metrics().withColumn("source", F.lit("derived"))
             return kept.unionByName(derived, allowMissingColumns=True)
 
@@ -167,10 +170,6 @@ class StatementPlan:
     def converted(self) -> DataFrame:
         return self._memo("converted", lambda: fxo.fx_convert(self.statement_rows(), self.rates()))
 
-    def published(self) -> DataFrame:
-        """The rows converted with vendor share counts, per-share values and rates in their own units."""
-        return self._memo("published", lambda: fxo.fx_convert(so.vendor_units(self.statement_rows()), self.rates()))
-
 
 STATEMENT_TABLES = [
     "companies",

@@ -149,6 +149,17 @@ def metrics(rows, concept_map):
     return rows_out
 
 
+def own_unit(row):
+    """The unit in which a row's value is converted."""
+    if row.item in ("Shares Basic", "Shares Diluted", "Shares Outstanding"):
+        return "SHARES"
+    if row.source == "vendor" and row.item in ("EPS Basic", "EPS Diluted"):
+        return f"{row.currency}/SHARES"
+    if row.source == "vendor" and row.item == "Effective Tax Rate":
+        return "PURE"
+    return row.currency
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
@@ -180,7 +191,7 @@ def test_completion_metrics_and_conversion(spark, folder):
     converted = {(r.symbol, r.item, r.header): r for r in jobs.fx_convert(spark, folder).collect()}
     rows = [(k[0], k[1], k[2], v[0], v[1]) for k, v in want_completed.items() if k[1].strip().lower() not in [m.lower() for m in METRICS]]
     assert len(converted) == len(kept) + len(want_metrics)
-    currencies = {(r.symbol, r.item, r.header): (r.currency, r.period_date) for r in completed.itertuples()}
+    currencies = {(r.symbol, r.item, r.header): (own_unit(r), r.period_date) for r in completed.itertuples()}
     for (sym, item, header), val, tag in [(k[:3], v[0], v[1]) for k, v in [((r[0], r[1], r[2]), (r[3], r[4])) for r in rows]]:
         cur, date = currencies[(sym, item, header)]
         code = cur.split("/")[0] if cur else None
@@ -193,5 +204,5 @@ def test_completion_metrics_and_conversion(spark, folder):
         else:
             want = _even(val * used, -1)
         got = converted[(sym, item, header)]
-        assert got.forex_rate_vs_usd == used and got.fx_rate_missing == (code != "USD" and rate is None)
+        assert got.forex_rate_vs_usd == used and got.fx_rate_missing == (code not in ("USD", "SHARES", "PURE") and rate is None)
         assert got.value == want or math.isclose(got.value, want, rel_tol=1e-12), (sym, item, header, got.value, want)

@@ -3,13 +3,13 @@
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.operators.statements import PER_SHARE_ITEMS, vendor_units
+from ledgerlake.operators.statements import PER_SHARE_ITEMS, statement_share_units
 
 
-def test_vendor_units(spark):
-    rows = [("EPS Basic", "vendor"), ("Shares Basic", "vendor"), ("Effective Tax Rate", "vendor"), ("Revenue", "vendor"), ("EPS Basic", "filing")]
+def test_units_of_shares_and_rates(spark):
+    rows = [("EPS Basic", "vendor"), ("Shares Basic", "vendor"), ("Effective Tax Rate", "vendor"), ("Revenue", "vendor"), ("EPS Basic", "filing"), ("Shares Diluted", "filing")]
     typed = spark.createDataFrame([(*r, "EUR") for r in rows], "item string, source string, currency string")
-    assert [r["currency"] for r in vendor_units(typed).collect()] == ["EUR/SHARES", "SHARES", "PURE", "EUR", "EUR"]
+    assert [r["currency"] for r in statement_share_units(typed).collect()] == ["EUR/SHARES", "SHARES", "PURE", "EUR", "EUR", "SHARES"]
 
 
 def test_published_earnings_per_share_are_not_rounded_away(spark, sf001):

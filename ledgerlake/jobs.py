@@ -20,6 +20,7 @@ from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import reshape as rs
 from ledgerlake.operators import screener as sc
 from ledgerlake.operators import statements as so
+from ledgerlake.operators import valuation as va
 from ledgerlake.operators import vocabulary as vo
 from ledgerlake.plans import builds
 from ledgerlake.plans.statements import StatementPlan, plan_for
@@ -201,6 +202,11 @@ def source_merge(spark, tables_dir):
     return _plan(spark, tables_dir).merged()
 
 
+def source_reconcile(spark, tables_dir):
+    """Filing and vendor values of the same company, item and period, with their difference."""
+    return _plan(spark, tables_dir).reconciled()
+
+
 def semiannual_relabel(spark, tables_dir):
     """Merged rows with half-year reporters' Q2/Q4 relabelled H1/FY."""
     return _plan(spark, tables_dir).relabelled().select(*so.MERGED_COLUMNS)
@@ -378,6 +384,11 @@ def statements_build(spark, tables_dir):
     return builds.statements_build(spark, _t(spark, tables_dir))
 
 
+def sector_build(spark, tables_dir, sector: str = "Utilities"):
+    """Statement, ratio and price tables of one sector's companies, and what each company got."""
+    return builds.sector_build(spark, tables_dir, sector)
+
+
 # ---------------------------------------------------------------- ratios
 def _relabelled_ratios(spark, tables_dir):
     return ro.ratio_period_relabel(pg.ratio_pages_decode(_t(spark, tables_dir).ratio_pages))
@@ -507,6 +518,12 @@ def monthly_price_summary(spark, tables_dir):
     return _published(spark, tables_dir, summary, "monthly_price_summary")
 
 
+def valuation_history(spark, tables_dir):
+    """Monthly market value and valuation ratios from the figures filed by then."""
+    t = _t(spark, tables_dir)
+    return va.valuation_history(_bars(spark, tables_dir), t.companies, _plan(spark, tables_dir).resolved(), fx_rates_build(spark, tables_dir))
+
+
 def _split_by_cutoff(spark, tables_dir, cutoff: str):
     from datetime import datetime, timezone
 
@@ -601,6 +618,11 @@ def sector_benchmark(spark, tables_dir):
     return sc.sector_benchmark(_screener_long(spark, tables_dir))
 
 
+def company_dimension(spark, tables_dir):
+    """Every company with all descriptive fields that the company table and the screener know."""
+    return sc.company_dimension(_t(spark, tables_dir).companies, screener_merge(spark, tables_dir))
+
+
 def screener_melt(spark, tables_dir):
     """The typed wide screener table melted back to numeric long rows."""
     return sc.screener_melt(sc.screener_wide(_screener_decoded(spark, tables_dir)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.numeric import pct_change
 from ledgerlake.functions.periods import (
     FLOW_STATEMENTS,
     STATEMENT_PERIOD_RANK,
@@ -188,6 +189,40 @@ def source_merge(filing_rows: DataFrame, companies: DataFrame, vendor_rows: Data
     )
 
 
+def source_reconcile(filing_rows: DataFrame, companies: DataFrame, vendor_rows: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Filing and vendor value of every (symbol, item, header) that both sources have.
+
+    The difference is in percent of the filing value. It is NULL when that value is zero or the two are
+    in different currencies; share counts and pure numbers compare with any vendor value.
+    """
+    ciks = companies.select("symbol", normalize_cik(F.col("cik_code")).alias("cik_code")).filter(F.col("cik_code").isNotNull())
+    filings = filing_rows.join(ciks, "cik_code").select(
+        "symbol", "item", "header", "statement_type", F.col("value").alias("filing_value"), F.col("unit").alias("filing_currency")
+    )
+    order = F.struct(
+        (-F.unix_micros("landed_at")).alias("landed"),
+        F.when(F.col("mode") == "quarterly", 0).otherwise(1).alias("mode"),
+        "title",
+        F.col("value").isNull().alias("missing"),
+        "value",
+    )
+    vendor = (
+        vendor_rows.filter(F.col("statement_type") != "Unknown")
+        .groupBy(F.upper(strip_ws(F.col("symbol"))).alias("symbol"), "item", "header")
+        .agg(F.min(order)["value"].alias("vendor_value"))
+        .join(currencies, "symbol", "left")
+        .withColumn("vendor_currency", F.coalesce("currency", F.lit("USD")))
+    )
+    code = F.split("filing_currency", "/", 2)[0]
+    comparable = code.isin("SHARES", "PURE") | (code == F.col("vendor_currency"))
+    return filings.join(vendor, ["symbol", "item", "header"]).select(
+        *filings.columns,
+        "vendor_value",
+        "vendor_currency",
+        F.when(comparable, pct_change(F.col("vendor_value"), F.col("filing_value"))).alias("difference_pct"),
+    )
+
+
 def semiannual_relabel(merged: DataFrame) -> DataFrame:
     """Relabel half-year reporters: Q2 -> H1 and Q4 -> FY; a reported FY keeps precedence.
 

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import clean_name_py, strip_ws
 from ledgerlake.operators import changes as co
 from ledgerlake.operators import companies as cmp
 from ledgerlake.operators import prices as po
@@ -64,7 +65,7 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     view and both change tables, each rebuilt in full.
     """
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
-    plan, quarantined = plan_for(spark, t.tables_dir, validated=True)
+    plan, quarantined = plan_for(spark, t.tables_dir, validated=True, sector=t.sector)
     inputs = plan.i
     store.publish(quarantined, "filing_facts_quarantine")
     converted = plan.converted()
@@ -117,16 +118,18 @@ def ratios_build(spark: SparkSession, t: Tables, store: st.TableStore | None = N
     return ratios
 
 
-def prices_build(spark: SparkSession, t: Tables, store: st.TableStore | None = None, table: str = "prices") -> DataFrame:
+def prices_build(
+    spark: SparkSession, t: Tables, store: st.TableStore | None = None, table: str = "prices", keep_others: bool = True
+) -> DataFrame:
     """Enriched daily bars per company; replaces each loaded symbol's rows in the prices table.
 
-    Rejects NULL or repeated (symbol, date) keys before writing, then rebuilds the monthly
+    Stored rows of symbols that are not loaded stay, unless ``keep_others`` is false. Rejects NULL or repeated (symbol, date) keys before writing, then rebuilds the monthly
     summary over the stored table.
     """
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
     prices = cut_lineage(po.prices_build(po.latest_bars(t.price_bars), t.companies))
     st.require_unique_keys(prices, ["symbol", "date"])
-    old = store.read(table) if store.exists(table) else None
+    old = store.read(table) if keep_others and store.exists(table) else None
     store.publish(st.replace_entities(old, prices), table)
     store.publish(po.monthly_price_summary(store.read(table), t.companies), "monthly_prices")
     return prices
@@ -149,6 +152,41 @@ def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None =
     return long
 
 
+def sector_build(spark: SparkSession, tables_dir: str, sector: str) -> DataFrame:
+    """The statement, ratio and price jobs for the companies of one sector, with a report per company.
+
+    Each sector has a store of its own, so other sectors' tables stay as they are. The report counts
+    the rows that the written tables hold.
+    """
+    name = sector.strip().lower()
+    root = f"{st.warehouse_root(spark, tables_dir)}/{source_table_name(f'sector_{clean_name_py(name)}', name)}"
+    store = st.TableStore(spark, root)
+    t = Tables(spark, tables_dir, sector)
+    statements_build(spark, t, store)
+    ratios_build(spark, t, store)
+    prices_build(spark, t, store, keep_others=False)
+
+    def counted(table: str, prefix: str, date: str) -> DataFrame:
+        rows = store.read(table).groupBy(F.upper(strip_ws(F.col("symbol"))).alias("_key"))
+        return rows.agg(F.count("*").alias(f"{prefix}_rows"), F.max(date).alias(f"last_{prefix}_date"))
+
+    report = cmp.company_universe(t.companies, sector).select("symbol", "company_name", F.upper(strip_ws(F.col("symbol"))).alias("_key"))
+    for table, prefix, date in [("statements", "statement", "period_date"), ("ratios", "ratio", "period_date"), ("prices", "price", "date")]:
+        report = report.join(counted(table, prefix, date), "_key", "left")
+    counts = [F.coalesce(f"{prefix}_rows", F.lit(0)) for prefix in ("statement", "ratio", "price")]
+    status = F.when(F.least(*counts) > 0, "loaded").when(F.greatest(*counts) > 0, "partial").otherwise("failed")
+    return report.select(
+        "symbol",
+        "company_name",
+        counts[0].alias("statement_rows"),
+        counts[1].alias("ratio_rows"),
+        counts[2].alias("price_rows"),
+        F.col("last_statement_date").alias("last_period_date"),
+        "last_price_date",
+        status.alias("status"),
+    )
+
+
 def store_then_load(spark: SparkSession, old: DataFrame, new: DataFrame, mode: str) -> DataFrame:
     """Publish ``old`` as the stored bar table, apply ``new`` by replace or upsert, return it."""
     store = st.TableStore(spark)

@@ -116,6 +116,11 @@ class StatementPlan:
             "currencies", lambda: so.reporting_currency(self.i.companies, profile_currency_decode(self.i.profiles))
         )
 
+    def reconciled(self) -> DataFrame:
+        """Both sources side by side, whatever the strategy: every vendor page is decoded."""
+        vendor = so.period_end_impute(self.resolved_pages(all_pages=True))
+        return so.source_reconcile(self.filing_rows(), self.i.companies, vendor, self.currencies())
+
     # 4-5. merge and complete
     def merged(self) -> DataFrame:
         return self._memo(
@@ -201,15 +206,17 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names=STATEMENT_TABL
     return tuple(sorted(out))
 
 
-def plan_for(spark: SparkSession, tables_dir: str, validated: bool = False) -> tuple["StatementPlan", DataFrame | None]:
+def plan_for(
+    spark: SparkSession, tables_dir: str, validated: bool = False, sector: str | None = None
+) -> tuple["StatementPlan", DataFrame | None]:
     """The statement plan of a landing folder, shared by the jobs of one session.
 
     Its materialised stages are reused while the input files are unchanged; any change in the
     files' sizes or modification times builds a new plan.
     """
-    key = (id(spark.sparkContext), tables_dir.rstrip("/"), validated, input_fingerprint(spark, tables_dir))
+    key = (id(spark.sparkContext), tables_dir.rstrip("/"), validated, sector, input_fingerprint(spark, tables_dir))
     if key not in _PLANS:
-        inputs = StatementInputs.from_tables(Tables(spark, tables_dir))
+        inputs = StatementInputs.from_tables(Tables(spark, tables_dir, sector))
         quarantined = None
         if validated:
             inputs, quarantined = validated_inputs(inputs)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.text import normalize_cik, strip_ws
 
 # Landed tables of the warehouse, in catalogue order.
 LANDED_TABLES = [
@@ -29,14 +32,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def in_sector(column: Column, sector: str) -> Column:
+    """Whether a company's sector is the given one, ignoring case and surrounding blanks."""
+    return F.coalesce(F.lower(strip_ws(column)) == sector.strip().lower(), F.lit(False))
+
+
 class Tables:
-    """Lazy accessor: ``Tables(spark, dir).filing_facts`` reads that table."""
+    """Lazy accessor: ``Tables(spark, dir).filing_facts`` reads that table.
+
+    With a ``sector``, every table about companies holds only the rows of that sector's companies. The
+    rows are left out before anything is decoded.
+    """
+
+    BY_SYMBOL = ["statement_pages", "ratio_pages", "profiles", "price_bars", "screener_batches"]
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, sector: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.sector = sector
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        table = read_table(self.spark, self.tables_dir, name)
+        if self.sector is None or name not in ["companies", "filing_facts", *self.BY_SYMBOL]:
+            return table
+        if name == "companies":
+            return table.filter(in_sector(F.col("sector"), self.sector))
+        if name == "filing_facts":
+            filers = self.companies.select(normalize_cik(F.col("cik_code")).alias("_company"))
+            return table.join(filers, table["cik_code"] == filers["_company"], "left_semi")
+        symbols = self.companies.select(F.upper(strip_ws(F.col("symbol"))).alias("_company"))
+        return table.join(symbols, F.upper(strip_ws(table["symbol"])) == symbols["_company"], "left_semi")

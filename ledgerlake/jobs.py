@@ -549,7 +549,7 @@ def price_bars_stream_upsert(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "price_bars"),
-        builds.source_table_name("price_bars_latest", su.source_version(spark, table_path(tables_dir, "price_bars"))),
+        builds.source_table_name("price_bars_by_month", su.source_version(spark, table_path(tables_dir, "price_bars"))),
         su.normalize_bars, su.choose_bars
     )
 
@@ -559,7 +559,7 @@ def filing_facts_stream_ingest(spark, tables_dir):
     return su.run_stream_upsert(
         spark,
         table_path(tables_dir, "filing_facts"),
-        builds.source_table_name("filing_facts_current", su.source_version(spark, table_path(tables_dir, "filing_facts"))),
+        builds.source_table_name("filing_facts_by_year", su.source_version(spark, table_path(tables_dir, "filing_facts"))),
         su.normalize_facts, su.choose_facts
     )
 

@@ -53,13 +53,18 @@ def price_bars_decode(bars: DataFrame, as_of, years: int = 5) -> DataFrame:
     return decode_bars(bars.filter((F.col("t") >= first * MS_PER_DAY) & (F.col("t") < (last + 1) * MS_PER_DAY)))
 
 
+def latest_per_day(typed: DataFrame) -> DataFrame:
+    """One row per (symbol, date): the latest landing; equal landings are told apart by their values."""
+    return dedupe_by_key(typed, ["symbol", "date"], [F.col("landed_at")], keep="last")
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the latest landing wins; NaN becomes NULL.
 
     A partial-aggregating max over (landed_at, values), so exact repeats collapse map-side.
     """
     typed = _typed(bars, F.upper(strip_ws(F.col("symbol"))))
-    return dedupe_by_key(typed, ["symbol", "date"], [F.col("landed_at")], keep="last").select(*BAR_COLUMNS)
+    return latest_per_day(typed).select(*BAR_COLUMNS)
 
 
 def check_keys(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming upserts of landed rows into published tables.
 
 Each micro-batch is reduced to one row per key with an associative, idempotent choice (a min or
-max over a total order) and merged into a hash-bucketed table, rewriting only the buckets whose
-keys it touches. Because the choice is associative, the result does not depend on arrival order
+max over a total order) and merged into a table split by calendar period, rewriting only the
+periods it touches. Because the choice is associative, the result does not depend on arrival order
 or batch boundaries; because it is idempotent, replaying a batch after a failure (which
 Structured Streaming does from its checkpoint) changes nothing. Progress lives in the stream's
 checkpoint folder, so a restart neither loses nor repeats input files.
@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strip_ws
-from ledgerlake.operators.prices import bar_date
+from ledgerlake.operators.prices import bar_date, latest_per_day
 from ledgerlake.functions.numeric import nan_to_null
 from ledgerlake.session import checkpoint_root
-from ledgerlake.sinks.bucketed import BucketedTable
+from ledgerlake.sinks.periods import PeriodTable
 from ledgerlake.sinks.store import TableStore
 from ledgerlake.sources.filings import accepted_form, is_amendment, parse_iso_date
 
@@ -78,9 +78,7 @@ def normalize_bars(batch: DataFrame) -> DataFrame:
 
 def choose_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the latest landing; exact repeats collapse."""
-    order = F.struct(*[F.col(c).alias(f"_{c}") for c in ["landed_at", "close", "open", "high", "low", "volume"]], *[F.col(c) for c in BAR_VALUES])
-    picked = bars.groupBy(*BAR_KEY).agg(F.max(order).alias("_m"))
-    return picked.select(*BAR_KEY, *[F.col(f"_m.{c}").alias(c) for c in BAR_VALUES])
+    return latest_per_day(bars).select(*BAR_KEY, *BAR_VALUES)
 
 
 def run_stream_upsert(
@@ -89,18 +87,16 @@ def run_stream_upsert(
     table: str,
     normalize: Callable[[DataFrame], DataFrame],
     choose: Callable[[DataFrame], DataFrame],
-    keys: list[str] | None = None,
     store: TableStore | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Stream the landed Parquet rows at ``source_path`` into the keyed table ``table``.
 
     Runs until all available input is processed (``availableNow``) and returns the table.
     """
     store = store or TableStore(spark)
-    target = BucketedTable(spark, store.table_dir(table), keys or _keys_of(choose), buckets)
+    target = PeriodTable(spark, store.table_dir(table), _period_of(choose))
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/streams/{table}"
     schema = spark.read.parquet(source_path).schema
     folder, _, name = source_path.rstrip("/").rpartition("/")
@@ -139,5 +135,6 @@ def source_version(spark: SparkSession, path: str) -> str:
     return path if status.isDirectory() else f"{path}:{status.getLen()}:{status.getModificationTime()}"
 
 
-def _keys_of(choose) -> list[str]:
-    return {choose_facts: FACT_KEY, choose_bars: BAR_KEY}[choose]
+def _period_of(choose) -> Column:
+    """Bars are kept by month, facts by the year in which their period ends."""
+    return {choose_facts: F.year("end_date"), choose_bars: F.year("date") * 100 + F.month("date")}[choose]

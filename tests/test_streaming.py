@@ -37,12 +37,12 @@ def test_stream_upsert_matches_batch_result_across_batches(spark, tmp_path):
     assert os.path.isdir(checkpoint.replace("file:", ""))
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+def test_upsert_rewrites_only_touched_periods(spark, tmp_path):
     import glob
 
-    from ledgerlake.sinks.bucketed import BucketedTable
+    from ledgerlake.sinks.periods import PeriodTable
 
-    table = BucketedTable(spark, str(tmp_path / "t"), ["k"], buckets=8)
+    table = PeriodTable(spark, str(tmp_path / "t"), F.substring("k", 2, 1))
 
     def latest(df):
         return df.groupBy("k").agg(F.max("v").alias("v"))
@@ -51,15 +51,15 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     table.upsert(spark.createDataFrame([("k3", 100), ("k3", 50)], "k string, v int"), latest)
     versions = sorted(glob.glob(str(tmp_path / "t" / "v=*")))
     assert len(versions) == 2
-    assert len(glob.glob(versions[1] + "/_bucket=*")) == 1
+    assert len(glob.glob(versions[1] + "/_period=*")) == 1
     got = {r.k: r.v for r in table.read().collect()}
     assert len(got) == 40 and got["k3"] == 100 and got["k7"] == 7
 
 
 def test_compaction_keeps_rows(spark, tmp_path):
-    from ledgerlake.sinks.bucketed import BucketedTable
+    from ledgerlake.sinks.periods import PeriodTable
 
-    table = BucketedTable(spark, str(tmp_path / "c"), ["k"], buckets=4)
+    table = PeriodTable(spark, str(tmp_path / "c"), F.ascii("k"))
 
     def latest(df):
         return df.groupBy("k").agg(F.max("v").alias("v"))
@@ -71,3 +71,22 @@ def test_compaction_keeps_rows(spark, tmp_path):
     newest = sorted(set(p.rsplit("/", 1)[0] for p in table.current_files().values()))
     assert len(newest) == 1
     assert sorted(map(tuple, table.read().collect())) == before == [("a", 5), ("b", 2)]
+
+
+def test_one_day_of_bars_writes_one_month(spark, tmp_path):
+    import glob
+
+    from ledgerlake.sinks.store import TableStore
+
+    landing, store = str(tmp_path / "bars"), TableStore(spark, str(tmp_path / "store"))
+    day = 1_704_171_600_000
+
+    def land(first_day, days):
+        rows = [(f"S{i}", day + d * 86_400_000, 1.0, 1.0, 1.0, 1.0, 1.0, datetime.datetime(2026, 1, 1)) for i in range(20) for d in range(first_day, first_day + days)]
+        spark.createDataFrame(rows, BARS).coalesce(1).write.mode("append").parquet(landing)
+        return su.run_stream_upsert(spark, landing, "bars", su.normalize_bars, su.choose_bars, store=store, checkpoint=str(tmp_path / "progress"))
+
+    assert land(0, 90).count() == 1800
+    assert land(90, 1).count() == 1820
+    newest = sorted(glob.glob(str(tmp_path / "store/bars/v=*")))[-1]
+    assert len(glob.glob(newest + "/_period=*")) == 1 and len(glob.glob(newest + "/_period=*/*.parquet")) == 1

@@ -1,45 +1,24 @@
 """Where jobs keep what they write: checkpoints and stored tables.
 
 On a cluster both live under the shared folder named by ``spark.checkpoint.dir``. A stored
-table root can be set apart with ``spark.ledgerlake.store.dir``. Only a local session without any
-setting gets a fresh private folder, which keeps tests self-contained.
+table root can be set apart with ``spark.ledgerlake.store.dir``. Without a checkpoint folder they live
+in the session's warehouse folder, which a cluster shares as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ledgerlake.store.dir"
-_LOCAL_ROOTS: dict[int, str] = {}
 _STAGES: dict[int, tuple[DataFrame, str]] = {}
 
 
-def _is_local(spark: SparkSession) -> bool:
-    master = spark.conf.get("spark.master", "") or ""
-    return master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a new private folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(spark)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key] + "/checkpoints")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOTS[key] + "/checkpoints")
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    """The session's checkpoint folder, by default one inside the session's warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def store_root(spark: SparkSession) -> str:

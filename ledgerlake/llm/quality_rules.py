@@ -20,8 +20,8 @@ from ledgerlake.llm.grams import gram_buckets
 BITS = 14
 #: Least mean log-likelihood ratio (in nats for each n-gram) of a document that is kept.
 THRESHOLD = -0.2
-#: Trusted documents that the target's frequencies are counted in, at most; drawn by a hash of the id.
-TRUSTED = 50_000
+#: Trusted ids, on average, that every task holds during one pass over the documents.
+BLOCK_IDS = 8_000_000
 #: N-grams of corpus text that the trusted frequencies are blended with.
 PRIOR = 1000
 WINDOW = 5
@@ -59,25 +59,42 @@ def defects(text: str | None) -> tuple[int, ...]:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each bucket the log of its frequency in trusted documents over that in all.
 
-    ``trusted`` holds the ``doc_id`` of documents that are known to be good; at most ``TRUSTED`` of them
-    are used, few enough to send to every task. The corpus is counted whole. Each task sums up its
-    documents first, so that at most 2^BITS rows of it are shuffled. Without trusted documents all
-    ratios are 0.
+    ``trusted`` holds the ``doc_id`` of documents that are known to be good. All of them count, and so
+    does the whole corpus. The ids go to the tasks as sorted integers in blocks of bounded size, with one
+    pass over the documents for each. Each task sums up its documents first, so that no text and at
+    most 2^BITS rows of it are shuffled. Without trusted documents all ratios are 0.
     """
-    ids = trusted.select(F.col("doc_id").alias("trusted")).dropna().distinct().orderBy(F.xxhash64("trusted"), "trusted").limit(TRUSTED)
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("trusted"), "left").select("text", F.col("trusted").isNotNull().alias("good"))
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        both = np.zeros((2, 1 << BITS), np.int64)
-        for frame in frames:
-            for text, good in zip(frame["text"], frame["good"]):
-                both[int(good)] += np.bincount(gram_buckets(text, BITS), minlength=1 << BITS)
-        yield pd.DataFrame({"bucket": np.arange(1 << BITS), "rest": both[0], "good": both[1]})
-
-    sums = marked.mapInPandas(count, "bucket int, rest bigint, good bigint").groupBy("bucket")
-    rows = sums.agg(F.sum("rest").alias("rest"), F.sum("good").alias("good")).toPandas().sort_values("bucket")
+    ids = trusted.select(F.col("doc_id").cast("bigint").alias("trusted")).dropna()
+    blocks = ids.count() // BLOCK_IDS + 1
+    named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.col("doc_id").isNotNull().alias("named"), "text")
+
+    def counted(block: int) -> pd.DataFrame:
+        rows = ids.filter(F.pmod(F.xxhash64("trusted"), F.lit(blocks)) == block).distinct()
+        sent = docs.sparkSession.sparkContext.broadcast(np.sort(rows.toArrow()["trusted"].to_numpy()))
+
+        def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            held = sent.value
+            both = np.zeros((2, 1 << BITS), np.int64)
+            for frame in frames:
+                wanted = frame["id"].to_numpy()
+                place = np.searchsorted(held, wanted)
+                good = frame["named"].to_numpy(bool) & (place < len(held))
+                good[good] = held[place[good]] == wanted[good]
+                read = good if block else np.ones(len(frame), bool)
+                for text, is_good in zip(frame["text"][read], good[read]):
+                    both[int(is_good)] += np.bincount(gram_buckets(text, BITS), minlength=1 << BITS)
+            yield pd.DataFrame({"bucket": np.arange(1 << BITS), "all": both.sum(0) if block == 0 else 0, "good": both[1]})
+
+        sums = named.mapInPandas(count, "bucket int, all bigint, good bigint").groupBy("bucket")
+        found = sums.agg(F.sum("all").alias("all"), F.sum("good").alias("good")).toPandas().set_index("bucket")
+        sent.destroy()
+        return found.reindex(range(1 << BITS), fill_value=0)
+
+    rows = counted(0)
+    for block in range(1, blocks):
+        rows += counted(block)
     good = rows["good"].to_numpy(float)
-    everything = good + rows["rest"].to_numpy(float)
+    everything = rows["all"].to_numpy(float)
     if not good.sum():
         return np.zeros(1 << BITS)
     corpus = (everything + 1) / (everything.sum() + len(everything))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected
+from ledgerlake.llm.rows import row_key
 from ledgerlake.session import cut_lineage
 
 SHINGLE = 3
@@ -46,13 +47,13 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed bigint."""
+    """``doc_id``, ``key``, which tells rows of the same id apart, and ``fp``, the fingerprint as a signed bigint."""
 
     @F.pandas_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("fp"))
+    return docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), of("text").alias("fp"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -191,7 +192,9 @@ def upper_nodes(codes: DataFrame, limit: int, node_rows: int = NODE_ROWS) -> Dat
 
 
 def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id``: the smallest id reachable over links of close texts.
+    """``doc_id``, ``key``, ``fp``, ``root`` and ``component_id``: the smallest id reachable over links of close texts.
+
+    ``key`` tells rows of the same id apart; ``root`` is a fingerprint that names the group.
 
     Fingerprints link at ``max_bits`` or fewer differing bits. Copies share one fingerprint and are
     searched once. NULL and empty texts have fingerprint 0 and are linked like any other. Repeated
@@ -203,19 +206,21 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     roots = connected(nodes.mapInPandas(_node_links(max_bits), "a bigint, b bigint"))
     rooted = codes.join(roots, codes.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = cut_lineage(rooted.join(least, "root").select("fp", "component_id"), "simhash-groups")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = cut_lineage(rooted.join(least, "root").select("fp", "root", "component_id"), "simhash-groups")
+    return prints.join(groups, "fp").select("doc_id", "key", "fp", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near-copies: of each group the one with the smallest id stays.
 
-    Rows that repeat an id are copies too, and one of them stays; so does one row without an id
-    where a group has no other.
+    Only texts count: rows that share an id, or have none, are copies when their texts are close. One
+    row stays even where a group has no id, or its smallest id more than once.
     """
-    keyed = docs.select("doc_id", "text")
-    groups = cut_lineage(near_groups(keyed, shingle, max_bits), "simhash-members")
-    dropped = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped")).distinct()
-    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped")), "left_anti")
-    repeats = groups.groupBy("doc_id").count().filter("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeats else kept
+    groups = cut_lineage(near_groups(docs.select("doc_id", "text"), shingle, max_bits), "simhash-members")
+    least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    first = groups.filter(least).groupBy("root").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
+    others = groups.filter(least).join(first, "root").filter(F.col("key") != F.col("first"))
+    dropped = groups.filter(~least).select(F.col("key").alias("dropped")).union(others.select("key")).distinct()
+    kept = docs.join(dropped, row_key(docs["doc_id"], docs["text"]) == F.col("dropped"), "left_anti")
+    repeats = groups.groupBy("key").count().filter("count > 1").limit(1).count()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeats else kept

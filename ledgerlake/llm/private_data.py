@@ -36,6 +36,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+#: Equal signs beyond the twentieth in a row; no card or phone number has so many digits.
+_LONG_RUN = re.compile(r"((.)\2{19})\2+")
 _EDGE = ".,;:!?()[]{}<>\"'"
 
 
@@ -96,7 +98,8 @@ class Field:
         for i, (start, end) in enumerate(self.words):
             word = text[start:end].strip(_EDGE)
             self.label[i] = known[i]
-            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word[:64]))
+            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
+            shape = _LONG_RUN.sub(r"\1", shape)
             digest = hashlib.blake2b(f"{shape}{'!' if barred[i] else ''}".encode(), digest_size=4).digest()
             self.shape[i] = int.from_bytes(digest, "little") % SHAPES
             same = "".join(c for c in word.lower() if c.isalnum())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import decontaminate
+from ledgerlake.llm.importance import draw_highest, importance_scores
 from ledgerlake.llm.line_dedup import remove_repeated_lines
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.private_data import find_private_data
@@ -97,3 +98,10 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document stands earlier in the corpus, and a digest of what is left."""
     cut = remove_repeated_bytes(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likeness of each document to the benchmark, and the rank of those drawn for it."""
+    docs, target = _table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark")
+    scores = importance_scores(docs, target).select("doc_id", "n_words", "n_features", "weight", "score")
+    return draw_highest(scores).select("doc_id", "n_features", "weight", "score", "rank")

@@ -15,6 +15,7 @@ from ledgerlake.llm.quality_rules import COUNTS, apply_rules
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.simhash import near_groups
 from ledgerlake.llm.substring_dedup import remove_repeated_bytes
+from ledgerlake.llm.vector_dedup import near_vectors
 from ledgerlake.llm.word_model import learn_words, score_texts
 
 
@@ -105,3 +106,8 @@ def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, target = _table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark")
     scores = importance_scores(docs, target).select("doc_id", "n_words", "n_features", "weight", "score")
     return draw_highest(scores).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each embedding to others of its label, and the smallest id of its group."""
+    return near_vectors(_table(spark, tables_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")

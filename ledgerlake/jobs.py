@@ -14,6 +14,9 @@ from ledgerlake.operators import changes as co
 from ledgerlake.operators import companies as cmp
 from ledgerlake.operators import filings as fo
 from ledgerlake.operators import fx as fxo
+from ledgerlake.operators import history as hi
+from ledgerlake.operators import identities as ids
+from ledgerlake.operators import matching as ma
 from ledgerlake.operators import metrics as mo
 from ledgerlake.operators import prices as po
 from ledgerlake.operators import ratios as ro
@@ -30,6 +33,7 @@ from ledgerlake.sources import filings as sf
 from ledgerlake.sources import pages as pg
 from ledgerlake.sources.tables import LANDED_TABLES, Tables, table_path
 from ledgerlake.streaming import upserts as su
+from ledgerlake.streaming import watches as wa
 
 DEFAULT_CUTOFF = "2026-06-10 00:00:00"
 
@@ -117,6 +121,11 @@ def restatement_audit(spark, tables_dir):
     return fo.restatement_audit(_t(spark, tables_dir).filing_facts)
 
 
+def facts_as_known(spark, tables_dir):
+    """Each reported fact's values with the days on which each was the latest filed one."""
+    return hi.facts_as_known(_t(spark, tables_dir).filing_facts)
+
+
 def quarterly_revenue_yoy(spark, tables_dir):
     """Discrete quarterly revenue per filer with year-over-year change."""
     t = _t(spark, tables_dir)
@@ -168,6 +177,13 @@ def item_label_keys(spark, tables_dir):
     return vo.item_label_keys(t.item_aliases, t.concept_map)
 
 
+def unknown_item_match(spark, tables_dir):
+    """The standard item that each unknown vendor label and filing concept resembles most."""
+    t = _t(spark, tables_dir)
+    unknown = ma.unknown_labels(item_resolve(spark, tables_dir), t.filing_facts, t.concept_map)
+    return ma.suggest_items(unknown, ma.known_labels(t.item_aliases, t.concept_map))
+
+
 def synonym_roles(spark, tables_dir):
     """Every label key that stands for each calculation role (revenue, debt, ...)."""
     t = _t(spark, tables_dir)
@@ -247,6 +263,11 @@ def statement_components(spark, tables_dir):
     return _plan(spark, tables_dir).components().drop("has_template")
 
 
+def identity_fill(spark, tables_dir):
+    """Figures that follow from others by accounting identities, and periods that contradict them."""
+    return ids.identity_fill(_plan(spark, tables_dir).kept_and_dropped()[0])
+
+
 def prior_year_average(spark, tables_dir):
     """Average of this and the prior year's assets, equity and receivables per period."""
     return _plan(spark, tables_dir).averages()
@@ -564,6 +585,21 @@ def filing_facts_stream_ingest(spark, tables_dir):
     )
 
 
+def _watched(spark, tables_dir, name, watch, table):
+    path = table_path(tables_dir, name)
+    return watch(spark, path, builds.source_table_name(table, su.source_version(spark, path)))
+
+
+def skipped_days_stream(spark, tables_dir):
+    """Trading days that each symbol missed, from price bars read as a stream."""
+    return _watched(spark, tables_dir, "price_bars", wa.watch_skipped_days, "seen_bars")
+
+
+def landing_delay_stream(spark, tables_dir):
+    """Filings whose facts landed piecemeal, from filing facts read as a stream."""
+    return _watched(spark, tables_dir, "filing_facts", wa.watch_landings, "landed_facts")
+
+
 # ---------------------------------------------------------------- screener
 def _screener_decoded(spark, tables_dir):
     return sc.screener_decode(_t(spark, tables_dir).screener_batches)

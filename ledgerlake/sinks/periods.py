@@ -5,6 +5,7 @@ folder holding just the periods with changed keys, committed by Spark's ``_SUCCE
 current table is, for every period, its data in the newest committed version that has it. New rows
 are mostly recent, so a micro-batch costs as much as the latest periods hold, however long the
 history grows; nothing is deleted, and an interrupted write leaves the previous versions current.
+After a number of upserts the current rows are written as one full version, and readers look no further back.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import cut_lineage, drop_stage
+
 PERIOD = "_period"
+FULL = "-full"
 
 
 class PeriodTable:
     """``period`` is an integer expression over key columns, so that a key never changes its period."""
 
-    def __init__(self, spark: SparkSession, path: str, period: Column):
+    def __init__(self, spark: SparkSession, path: str, period: Column, compact_every: int = 64):
         self.spark = spark
+        self.compact_every = compact_every
         self.path = path.rstrip("/")
         self.period = F.coalesce(period.cast("int"), F.lit(0))
 
@@ -32,21 +37,27 @@ class PeriodTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def current_files(self) -> dict[int, str]:
-        """Period -> folder of its newest committed version (file-system metadata only)."""
+    def versions(self) -> list:
+        """Committed version folders, newest first, back to the last full one."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
-            return {}
+            return []
+        found = [s.getPath() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+        current = []
+        for version in sorted(found, key=lambda p: p.getName(), reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")):
+                current.append(version)
+                if version.getName().endswith(FULL):
+                    break
+        return current
+
+    def current_files(self) -> dict[int, str]:
+        """Period -> folder of its newest committed version (file-system metadata only)."""
+        fs, _ = self._fs()
         latest: dict[int, str] = {}
-        versions = sorted(
-            (s.getPath() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("v=")),
-            key=lambda p: p.getName(),
-        )
-        for v in versions:
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")):
-                continue
-            for b in fs.listStatus(v):
+        for version in reversed(self.versions()):
+            for b in fs.listStatus(version):
                 name = b.getPath().getName()
                 if b.isDirectory() and name.startswith(PERIOD + "="):
                     latest[int(name.split("=", 1)[1])] = b.getPath().toString()
@@ -62,14 +73,17 @@ class PeriodTable:
 
     def upsert(self, changes: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into the table with the associative ``choose`` (one row per key)."""
+        changes = cut_lineage(changes, "changes")
         touched = [r[0] for r in changes.select(self.period.alias(PERIOD)).distinct().collect()]
-        if not touched:
-            return
-        current = self.read(only=touched)
-        self._write(choose(changes if current is None else current.unionByName(changes)))
+        if touched:
+            current = self.read(only=touched)
+            self._write(choose(changes if current is None else current.unionByName(changes)))
+            if len(self.versions()) > self.compact_every:
+                self.compact()
+        drop_stage(changes)
 
-    def _write(self, df: DataFrame) -> None:
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, df: DataFrame, mark: str = "") -> None:
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{mark}"
         # Rebalancing gives each period few files and still splits a large period over tasks.
         rows = df.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
         rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.path}/{version}")
@@ -78,4 +92,4 @@ class PeriodTable:
         """Write every period's current rows into one new version, so readers list one folder."""
         current = self.read()
         if current is not None:
-            self._write(current)
+            self._write(current, FULL)

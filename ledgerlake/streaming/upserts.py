@@ -90,13 +90,14 @@ def run_stream_upsert(
     store: TableStore | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    period: Column | None = None,
 ) -> DataFrame:
     """Stream the landed Parquet rows at ``source_path`` into the keyed table ``table``.
 
-    Runs until all available input is processed (``availableNow``) and returns the table.
+    ``period`` splits the table, by default by the date of bars or facts. Runs until all available input is processed (``availableNow``) and returns the table.
     """
     store = store or TableStore(spark)
-    target = PeriodTable(spark, store.table_dir(table), _period_of(choose))
+    target = PeriodTable(spark, store.table_dir(table), _period_of(choose) if period is None else period)
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/streams/{table}"
     schema = spark.read.parquet(source_path).schema
     folder, _, name = source_path.rstrip("/").rpartition("/")

@@ -16,12 +16,15 @@ from ledgerlake.operators import filings as fo
 from ledgerlake.operators import fx as fxo
 from ledgerlake.operators import history as hi
 from ledgerlake.operators import identities as ids
+from ledgerlake.operators import market as mk
 from ledgerlake.operators import matching as ma
 from ledgerlake.operators import metrics as mo
 from ledgerlake.operators import prices as po
 from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import reshape as rs
+from ledgerlake.operators import return_patterns as rp
 from ledgerlake.operators import screener as sc
+from ledgerlake.operators import screener_history as sh
 from ledgerlake.operators import statements as so
 from ledgerlake.operators import valuation as va
 from ledgerlake.operators import vocabulary as vo
@@ -545,6 +548,27 @@ def valuation_history(spark, tables_dir):
     return va.valuation_history(_bars(spark, tables_dir), t.companies, _plan(spark, tables_dir).resolved(), fx_rates_build(spark, tables_dir))
 
 
+def drawdowns(spark, tables_dir):
+    """Falls of more than 20 % from a symbol's highest close so far."""
+    return mk.drawdowns(_bars(spark, tables_dir))
+
+
+def sector_beta(spark, tables_dir):
+    """One-year beta of each company's daily returns against its sector's index."""
+    prices = po.prices_build(_bars(spark, tables_dir), _t(spark, tables_dir).companies)
+    return mk.sector_beta(prices, valuation_history(spark, tables_dir))
+
+
+def volatility_regimes(spark, tables_dir):
+    """Calm and turbulent stretches of each symbol's price history."""
+    return rp.volatility_regimes(log_return(spark, tables_dir))
+
+
+def return_neighbours(spark, tables_dir):
+    """The ten symbols whose daily returns correlate most with each symbol's."""
+    return rp.return_neighbours(log_return(spark, tables_dir))
+
+
 def _split_by_cutoff(spark, tables_dir, cutoff: str):
     from datetime import datetime, timezone
 
@@ -654,6 +678,12 @@ def sector_benchmark(spark, tables_dir):
     return sc.sector_benchmark(_screener_long(spark, tables_dir))
 
 
+def screener_history(spark, tables_dir):
+    """Each sector's screener metrics per day and month, from stored daily summaries."""
+    summaries = sh.daily_summaries(_t(spark, tables_dir).screener_batches)
+    return sh.screener_history(_published(spark, tables_dir, summaries, "screener_days"))
+
+
 def company_dimension(spark, tables_dir):
     """Every company with all descriptive fields that the company table and the screener know."""
     return sc.company_dimension(_t(spark, tables_dir).companies, screener_merge(spark, tables_dir))

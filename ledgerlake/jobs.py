@@ -34,7 +34,7 @@ from ledgerlake.sinks import lake as lk
 from ledgerlake.sinks import store as st
 from ledgerlake.sources import filings as sf
 from ledgerlake.sources import pages as pg
-from ledgerlake.sources.tables import LANDED_TABLES, Tables, table_path
+from ledgerlake.sources.tables import LANDED_TABLES, Tables, table_path, utc_timestamp
 from ledgerlake.streaming import upserts as su
 from ledgerlake.streaming import watches as wa
 
@@ -570,10 +570,7 @@ def return_neighbours(spark, tables_dir):
 
 
 def _split_by_cutoff(spark, tables_dir, cutoff: str):
-    from datetime import datetime, timezone
-
-    bars = _t(spark, tables_dir).price_bars
-    cut = F.timestamp_micros(F.lit(int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp() * 1_000_000)))
+    bars, cut = _t(spark, tables_dir).price_bars, utc_timestamp(cutoff)
     old = po.latest_bars(bars.filter(F.col("landed_at") < cut))
     new = po.latest_bars(bars.filter(F.col("landed_at") >= cut))
     return old, new

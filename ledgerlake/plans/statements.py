@@ -216,17 +216,28 @@ def plan_for(
     """
     key = (id(spark.sparkContext), tables_dir.rstrip("/"), validated, sector, input_fingerprint(spark, tables_dir))
     if key not in _PLANS:
-        inputs = StatementInputs.from_tables(Tables(spark, tables_dir, sector))
-        quarantined = None
-        if validated:
-            inputs, quarantined = validated_inputs(inputs)
-        plan = StatementPlan(spark, inputs)
-        plan.quarantined = quarantined
-        _PLANS[key] = plan
+        _PLANS[key] = _new_plan(Tables(spark, tables_dir, sector), validated)
     plan = _PLANS[key]
     return plan, plan.quarantined
 
 
+def _new_plan(t: Tables, validated: bool) -> "StatementPlan":
+    inputs, quarantined = StatementInputs.from_tables(t), None
+    if validated:
+        inputs, quarantined = validated_inputs(inputs)
+    plan = StatementPlan(t.spark, inputs)
+    plan.quarantined = quarantined
+    return plan
+
+
+def plan_of(t: Tables, validated: bool = False) -> tuple["StatementPlan", DataFrame | None]:
+    """The plan of given tables; only those of a whole folder or sector are kept for other jobs."""
+    if t.before is None and t.companies_only is None:
+        return plan_for(t.spark, t.tables_dir, validated, t.sector)
+    plan = _new_plan(t, validated)
+    return plan, plan.quarantined
+
+
 def validated_inputs(inputs: StatementInputs) -> tuple[StatementInputs, DataFrame]:
     """Inputs whose filing facts are only the accepted rows, and the quarantined rows."""
     checked = validate_facts(inputs.filing_facts, inputs.concept_map)

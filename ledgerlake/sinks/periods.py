@@ -1,4 +1,4 @@
-"""A keyed table split by calendar period, where an upsert rewrites only the periods it touches.
+"""A keyed table split by calendar period or by company, where a load rewrites only the parts it touches.
 
 Layout: ``<table>/v=<version>/_period=<k>/part-*.parquet``. Each upsert writes one new version
 folder holding just the periods with changed keys, committed by Spark's ``_SUCCESS`` marker. The
@@ -17,10 +17,23 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import strip_ws
 from ledgerlake.session import cut_lineage, drop_stage
+from ledgerlake.sinks.commits import write_checked
 
 PERIOD = "_period"
 FULL = "-full"
+SYMBOL_PARTS = 64
+
+
+def company_key(symbol: str = "symbol") -> Column:
+    """A company's symbol whatever its case and surrounding blanks."""
+    return F.upper(strip_ws(F.col(symbol)))
+
+
+def by_company(parts: int = SYMBOL_PARTS) -> Column:
+    """Part of a table that holds all rows of a company; its symbol decides."""
+    return F.pmod(F.xxhash64(company_key()), F.lit(parts))
 
 
 class PeriodTable:
@@ -65,12 +78,17 @@ class PeriodTable:
 
     def read(self, only: list[int] | None = None) -> DataFrame | None:
         files = self.current_files()
-        paths = [p for k, p in sorted(files.items()) if only is None or k in only]
+        paths = self._filled([p for k, p in sorted(files.items()) if only is None or k in only])
         if not paths:
             return None
         # Each period's folder is read as its own root, so no partition column is inferred.
         return self.spark.read.parquet(*paths)
 
+    def _filled(self, paths: list[str]) -> list[str]:
+        """The folders that hold files; those of emptied parts hold none."""
+        fs, jvm = self._fs()
+        return [p for p in paths if len(fs.listStatus(jvm.org.apache.hadoop.fs.Path(p)))]
+
     def upsert(self, changes: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into the table with the associative ``choose`` (one row per key)."""
         changes = cut_lineage(changes, "changes")
@@ -82,11 +100,35 @@ class PeriodTable:
                 self.compact()
         drop_stage(changes)
 
-    def _write(self, df: DataFrame, mark: str = "") -> None:
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{mark}"
+    def rewrite(self, rows: DataFrame, keys: list[str] | None = None) -> None:
+        """Makes ``rows`` the whole table."""
+        self._write(rows, FULL, keys)
+
+    def replace_companies(self, rows: DataFrame, companies: DataFrame, keys: list[str] | None = None) -> None:
+        """Replaces the rows of all ``companies`` (``symbol``) by ``rows``, which hold no others, in a table split by company.
+
+        The list of companies is small against their rows, so it tells which parts to read. Their new rows are
+        computed once, while they are written. Other parts keep their files.
+        """
+        loaded = companies.select(company_key().alias("symbol")).distinct()
+        touched = [r[0] for r in loaded.select(self.period.alias(PERIOD)).distinct().collect()]
+        current = self.read(only=touched)
+        if current is not None:
+            loaded = loaded.withColumnRenamed("symbol", "_loaded")
+            others = current.join(loaded, company_key() == F.col("_loaded"), "left_anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        if touched:
+            self._write(rows, keys=keys, emptied=touched)
+
+    def _write(self, df: DataFrame, mark: str = "", keys: list[str] | None = None, emptied: list[int] = ()) -> None:
+        """Writes one version; readers see it once its ``keys`` have been found unique.
+
+        Parts in ``emptied`` that end up without rows get an empty folder, which hides their former rows.
+        """
+        version = f"{self.path}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{mark}"
         # Rebalancing gives each period few files and still splits a large period over tasks.
         rows = df.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
-        rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.path}/{version}")
+        write_checked(rows, version, keys, [PERIOD], [f"{PERIOD}={k}" for k in emptied])
 
     def compact(self) -> None:
         """Write every period's current rows into one new version, so readers list one folder."""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import store_root
+from ledgerlake.sinks.commits import write_checked
+from ledgerlake.sinks.periods import PERIOD, PeriodTable, by_company
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,8 +63,15 @@ class TableStore:
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        fs, newest, _ = _fs(self.spark, versions[-1])
+        if any(s.getPath().getName().startswith(PERIOD) for s in fs.listStatus(newest)):
+            return self.by_company(name).read()
         return self.spark.read.parquet(versions[-1])
 
+    def by_company(self, name: str) -> PeriodTable:
+        """A table whose loads rewrite only the parts that hold the loaded companies."""
+        return PeriodTable(self.spark, self.table_dir(name), by_company())
+
     def publish_all(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, str]:
         """Publish independent tables as concurrent Spark jobs (the scheduler shares executors).
 
@@ -74,14 +83,13 @@ class TableStore:
             futures = {name: pool.submit(self.publish, df, name) for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; it becomes current when committed."""
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    def publish(self, df: DataFrame, name: str, keys: list[str] | None = None) -> str:
+        """Write ``df`` as a new version of ``name``; it becomes current when committed.
+
+        With ``keys``, a version in which they are NULL or repeated is never committed.
+        """
+        path = f"{self.table_dir(name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write_checked(df, path, keys)
         return path
 
 
@@ -123,22 +131,6 @@ def upsert_by_key(old: DataFrame | None, new: DataFrame, keys: list[str]) -> Dat
     return _union(old.join(new.select(*keys), keys, "left_anti"), new)
 
 
-class KeyViolation(RuntimeError):
-    """Raised to stop a load whose key check found NULL or repeated keys."""
-
-
-def require_unique_keys(df: DataFrame, keys: list[str]) -> None:
-    """Stop the load when any key is NULL or repeated (one aggregate, no collect of rows)."""
-    null_key = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        null_key = cond if null_key is None else (null_key | cond)
-    bad = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(null_key | (F.col("_n") > 1))
-    sample = bad.limit(5).collect()
-    if sample:
-        raise KeyViolation(f"key violations on {keys}: {sample}")
-
-
 def load_report(companies: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per company of the universe: rows actually loaded and 'loaded' or 'failed'."""
     counts = loaded.groupBy("symbol").agg(F.count(F.lit(1)).alias("statement_rows"))

@@ -21,11 +21,14 @@ from ledgerlake.operators import matching as ma
 from ledgerlake.operators import metrics as mo
 from ledgerlake.operators import prices as po
 from ledgerlake.operators import ratios as ro
+from ledgerlake.operators import reactions as re
 from ledgerlake.operators import reshape as rs
 from ledgerlake.operators import return_patterns as rp
 from ledgerlake.operators import screener as sc
 from ledgerlake.operators import screener_history as sh
 from ledgerlake.operators import statements as so
+from ledgerlake.operators import total_return as tr
+from ledgerlake.operators import trailing as tl
 from ledgerlake.operators import valuation as va
 from ledgerlake.operators import vocabulary as vo
 from ledgerlake.plans import builds
@@ -366,6 +369,11 @@ def fx_convert(spark, tables_dir):
     )
 
 
+def trailing_year_figures(spark, tables_dir):
+    """Trailing twelve-month total of every flow item per company and period, in US dollars."""
+    return tl.trailing_year_figures(fx_convert(spark, tables_dir), _t(spark, tables_dir).concept_map)
+
+
 def _published(spark, tables_dir, rows: DataFrame, table: str) -> DataFrame:
     """Rebuilds a table of the folder's warehouse from ``rows`` and returns what is stored."""
     store = st.TableStore(spark, st.warehouse_root(spark, tables_dir))
@@ -553,6 +561,18 @@ def drawdowns(spark, tables_dir):
     return mk.drawdowns(_bars(spark, tables_dir))
 
 
+def total_return_build(spark, tables_dir):
+    """Closes adjusted for dividends and each day's total return; also published as a table."""
+    returns = tr.total_return(_bars(spark, tables_dir), _t(spark, tables_dir).corporate_actions)
+    return _published(spark, tables_dir, returns, "total_returns")
+
+
+def filing_reaction(spark, tables_dir):
+    """How each company's share price moved around its report filings, against its sector."""
+    t = _t(spark, tables_dir)
+    return re.filing_reaction(t.filing_facts, t.companies, _bars(spark, tables_dir))
+
+
 def sector_beta(spark, tables_dir):
     """One-year beta of each company's daily returns against its sector's index."""
     prices = po.prices_build(_bars(spark, tables_dir), _t(spark, tables_dir).companies)

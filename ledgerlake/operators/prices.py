@@ -55,7 +55,8 @@ def price_bars_decode(bars: DataFrame, as_of, years: int = 5) -> DataFrame:
 
 def latest_per_day(typed: DataFrame) -> DataFrame:
     """One row per (symbol, date): the latest landing; equal landings are told apart by their values."""
-    return dedupe_by_key(typed, ["symbol", "date"], [F.col("landed_at")], keep="last")
+    values = [c for c in typed.columns if c not in ("symbol", "date", "landed_at")]
+    return dedupe_by_key(typed.select("symbol", "date", "landed_at", *values), ["symbol", "date"], [], keep="last")
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ def volatility_regimes(returns: DataFrame, shortest: int = SHORTEST) -> DataFram
         return pd.DataFrame(rows, columns=["symbol", "regime", "start_date", "end_date", "days", "volatility"])
 
     given = returns.filter("log_return is not null").select("symbol", "date", "log_return")
+    # Few bytes but much computing: a fixed number of partitions keeps adaptive execution from merging them.
+    given = given.repartition(int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
     return given.groupBy("symbol").applyInPandas(cut, "symbol string, regime int, start_date date, end_date date, days int, volatility double")
 
 

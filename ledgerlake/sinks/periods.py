@@ -23,7 +23,7 @@ from ledgerlake.sinks.commits import write_checked
 
 PERIOD = "_period"
 FULL = "-full"
-SYMBOL_PARTS = 64
+SYMBOL_PARTS = 16
 
 
 def company_key(symbol: str = "symbol") -> Column:

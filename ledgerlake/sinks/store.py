@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import store_root
 from ledgerlake.sinks.commits import write_checked
-from ledgerlake.sinks.periods import PERIOD, PeriodTable, by_company
+from ledgerlake.sinks.periods import PERIOD, SYMBOL_PARTS, PeriodTable, by_company
+
+PARTS_CONF = "spark.ledgerlake.store.parts"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,8 +71,12 @@ class TableStore:
         return self.spark.read.parquet(versions[-1])
 
     def by_company(self, name: str) -> PeriodTable:
-        """A table whose loads rewrite only the parts that hold the loaded companies."""
-        return PeriodTable(self.spark, self.table_dir(name), by_company())
+        """A table whose loads rewrite only the parts that hold the loaded companies.
+
+        Large stores want more parts (``spark.ledgerlake.store.parts``); the number stays the same for the life of a store.
+        """
+        parts = int(self.spark.conf.get(PARTS_CONF, str(SYMBOL_PARTS)))
+        return PeriodTable(self.spark, self.table_dir(name), by_company(parts))
 
     def publish_all(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, str]:
         """Publish independent tables as concurrent Spark jobs (the scheduler shares executors).

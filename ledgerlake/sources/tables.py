@@ -52,7 +52,7 @@ class Tables:
     is decoded.
     """
 
-    BY_SYMBOL = ["statement_pages", "ratio_pages", "profiles", "price_bars", "screener_batches"]
+    BY_SYMBOL = ["statement_pages", "ratio_pages", "profiles", "price_bars", "corporate_actions", "screener_batches"]
 
     def __init__(
         self, spark: SparkSession, tables_dir: str, sector: str | None = None, before: str | None = None, companies_only: DataFrame | None = None

@@ -49,6 +49,11 @@ def passage_distance(item: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a passage of ``text`` neither starts nor ends inside a word."""
+    return not any(0 < cut < len(text) and text[cut - 1].isalnum() and text[cut].isalnum() for cut in (start, end))
+
+
 class ItemSearch:
     """Finds the items of one block in a text."""
 
@@ -69,6 +74,10 @@ class ItemSearch:
                 starts[n].add(end + 1 - piece_end)
         for n, begins in starts.items():
             item_id, item, edits = self.items[n]
+            if not edits:
+                if any(stands_alone(text, begin, begin + len(item)) for begin in begins):
+                    yield item_id, 0
+                continue
             best, low, high = edits + 1, None, None
             for begin in [*sorted(begins), None]:
                 if low is not None and (begin is None or begin > high + len(item)):
@@ -83,7 +92,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     """One row (``doc_id``, ``key``, ``item_id``, ``distance``) per document and item found in it.
 
     ``key`` tells rows of the same id apart. Case and the width of blanks do not count. Items
-    without a word are not searched for; NULL and empty texts hold none. Items go to the executors
+    without a word are not searched for; NULL and empty texts hold none. Items too short to allow an
+    edit only count as whole words. Items go to the executors
     in blocks of bounded size, with one pass over the documents for each.
     """
     items = benchmark.select("item_id", "text").filter(F.trim("text") != "")
@@ -110,6 +120,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents in which no item of ``benchmark`` was found, with all their columns."""
+    """The documents in which no item of ``benchmark`` was found, with all their columns.
+
+    NULL and empty texts stay. Repeated rows stay or go together. An empty benchmark removes nothing.
+    """
     leaked = benchmark_matches(docs, benchmark, error_rate).select(F.col("key").alias("leaked")).distinct()
-    return docs.join(leaked, row_key(docs["doc_id"], docs["text"]) == F.col("leaked"), "left_anti")
+    return docs.join(leaked, row_key(docs["doc_id"], docs["text"]) == leaked["leaked"], "left_anti")

@@ -221,6 +221,6 @@ def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
     first = groups.filter(least).groupBy("root").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
     others = groups.filter(least).join(first, "root").filter(F.col("key") != F.col("first"))
     dropped = groups.filter(~least).select(F.col("key").alias("dropped")).union(others.select("key")).distinct()
-    kept = docs.join(dropped, row_key(docs["doc_id"], docs["text"]) == F.col("dropped"), "left_anti")
+    kept = docs.join(dropped, row_key(docs["doc_id"], docs["text"]) == dropped["dropped"], "left_anti")
     repeats = groups.groupBy("key").count().filter("count > 1").limit(1).count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeats else kept

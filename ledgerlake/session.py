@@ -16,9 +16,17 @@ _STAGES: dict[int, tuple[DataFrame, str]] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, by default one inside the session's warehouse folder."""
+    """The session's checkpoint folder, by default one inside the session's warehouse folder.
+
+    A cluster whose warehouse lies in a machine's own files has to name a shared folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return f"{warehouse}/checkpoints"
 
 
 def store_root(spark: SparkSession) -> str:

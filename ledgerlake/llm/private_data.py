@@ -1,20 +1,21 @@
 """Personal data in texts: patterns, completed by a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers that are complete.
-Parts and variants of them, such as a number repeated later without its prefix, are left to the
-field. Its variables are the words with a digit or an at sign; words inside a pattern's match are
-known. Neighbouring words share a potential, and so do distant words with the same letters and
-digits, or the same last digits. Loopy message passing then brings the labels of a document into
+Parts and variants of them, such as a number repeated later without its prefix or in other groups, are
+left to the field. Its variables are the words with a digit or an at sign; words inside a pattern's match
+are known. Neighbouring words share a potential, and so do distant words that hold the same part of a
+repeated number or the same mailbox. Loopy message passing then brings the labels of a document into
 line. All potentials are tables counted over the whole corpus, each factor by itself (piecewise
-training), with the patterns' matches as labels.
+training), with the patterns' matches as labels. Words that repeat a part of a match without being
+matched have no known label, so they are not counted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,22 @@ SHAPES = 4096
 SWEEPS = 10
 #: Least posterior probability of a label that is reported.
 CERTAIN = 0.9
+#: Equal digits up to the end of a word that make two numbers the same, and the most that a card has.
+SAME_DIGITS, MOST_DIGITS = 7, 19
+#: Neighbours are at most so many characters apart.
+GAP = 3
+#: Edges that send their messages at once.
+PORTION = 65_536
+#: Least probability of a label by the shape of a word alone.
+LEAST = 1e-3
+#: Repeats of which the table of skip edges is sure beforehand, and the share of them with two labels.
+REPEATS, MISTAKEN = 1000, 1e-6
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+#: Without a way back, which would be stored for every digit of a long run.
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
@@ -89,67 +101,124 @@ class Field:
 
     def __init__(self, text: str):
         self.base, refused = pattern_spans(text)
-        self.words = [m.span() for m in _WORD.finditer(text)] if self.base or refused or _MARK.search(text) else []
-        n = len(self.words)
-        self.label, self.shape = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        last: dict[str, int] = {}
-        self.skips = []
-        known, barred = self._inside([(s, e, k + 1) for s, k, e in self.base]), self._inside([(s, e, 1) for s, e in sorted(refused)])
+        places = (place for m in _WORD.finditer(text) for place in m.span()) if _MARK.search(text) else ()
+        self.words = np.fromiter(places, np.int64).reshape(-1, 2)
+        match, barred = self._inside([(s, e) for s, _, e in self.base]), self._inside(sorted(refused))
+        self.label = np.array([0, *(k + 1 for _, k, _ in self.base)], np.int64)[match]
+        self.shape = np.zeros(len(self.words), np.int64)
         for i, (start, end) in enumerate(self.words):
-            word = text[start:end].strip(_EDGE)
-            self.label[i] = known[i]
-            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
+            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", text[start:end].strip(_EDGE)))
             shape = _LONG_RUN.sub(r"\1", shape)
             digest = hashlib.blake2b(f"{shape}{'!' if barred[i] else ''}".encode(), digest_size=4).digest()
             self.shape[i] = int.from_bytes(digest, "little") % SHAPES
-            same = "".join(c for c in word.lower() if c.isalnum())
-            for key in {same, _digits(word)[-7:]}:
-                if len(key) >= 6:
-                    if key in last:
-                        self.skips.append((last[key], i))
-                    last[key] = i
-        self.chain = list(pairwise(range(n)))
-
-    def _inside(self, spans: list[tuple[int, int, int]]) -> list[int]:
-        """For each word the value of a span that it overlaps, or 0."""
-        values, at = [], 0
-        for start, end in self.words:
+        near = self.words[1:, 0] - self.words[:-1, 1] <= GAP
+        self.chain = np.flatnonzero(near)
+        earlier = self._repeats(text, np.r_[True, ~near | (match[1:] != match[:-1])])
+        later = np.flatnonzero(earlier >= 0)
+        self.skips = earlier[later], later
+
+    def _inside(self, spans: list[tuple[int, int]]) -> np.ndarray:
+        """For each word the number of a span that it overlaps, from 1, or 0."""
+        numbers, at = np.zeros(len(self.words), np.int64), 0
+        for i, (start, end) in enumerate(self.words):
             while at < len(spans) and spans[at][1] <= start:
                 at += 1
-            values.append(spans[at][2] if at < len(spans) and spans[at][0] < end else 0)
-        return values
+            if at < len(spans) and spans[at][0] < end:
+                numbers[i] = at + 1
+        return numbers
+
+    def _repeats(self, text: str, opens: np.ndarray) -> np.ndarray:
+        """For each word the number of an earlier one that it repeats, or -1.
+
+        Neighbouring words make one number, which starts where ``opens`` says; a match is one of its own. Two
+        numbers are the same if their last digits up to the end of some word are; then the words
+        that hold the same of these digits are linked, however they are grouped.
+        """
+        earlier = np.full(len(self.words), -1)
+        mailboxes: dict[str, int] = {}
+        ends: dict[int, int] = {}
+        digits, owner = bytearray(), array("q")
+        begins, stops = array("q"), array("q")
+        first = 0
+        for i, (start, end) in enumerate(self.words):
+            word = text[start:end]
+            mailbox, at, _ = word.strip(_EDGE).lower().partition("@")
+            if opens[i] or at:
+                first = len(digits)
+            if len(mailbox) > 3 and at:
+                earlier[i] = mailboxes.get(mailbox, -1)
+                mailboxes[mailbox] = i
+            own = b"" if at else _digits(word).encode()
+            digits += own
+            owner.extend([i] * len(own))
+            begins.append(first)
+            stops.append(len(digits))
+            if at or len(digits) - first < SAME_DIGITS:
+                continue
+            key = int(digits[-SAME_DIGITS:])
+            if key in ends:
+                stop, begin, word_before = stops[ends[key]], begins[ends[key]], i
+                for back in range(1, min(MOST_DIGITS, stop - begin, len(digits) - first) + 1):
+                    now, then = owner[-back], owner[stop - back]
+                    if digits[-back] != digits[stop - back] or now < word_before and earlier[now] == then:
+                        break  # they differ, or the rest was linked from an earlier word
+                    if then < now:
+                        earlier[now] = then
+                    word_before = now
+            ends[key] = i
+        return earlier
 
     def counts(self) -> Iterator[tuple[str, int, int]]:
         """What the potentials are counted from: (factor, row, label)."""
-        yield from (("word", int(s), int(k)) for s, k in zip(self.shape, self.label))
-        for factor, edges in (("chain", self.chain), ("skip", self.skips)):
-            yield from ((factor, int(self.label[a]), int(self.label[b])) for a, b in edges)
+        private = self.label > 0
+        earlier, later = self.skips
+        for i in reversed(range(len(later))):
+            private[earlier[i]] |= private[later[i]]
+        for a, b in zip(earlier, later):
+            private[b] |= private[a]
+        sure = ~private | (self.label > 0)
+        yield from (("word", int(s), int(k)) for s, k in zip(self.shape[sure], self.label[sure]))
+        for factor, a, b in (("chain", self.chain, self.chain + 1), ("skip", earlier, later)):
+            both = sure[a] & sure[b]
+            yield from ((factor, int(x), int(y)) for x, y in zip(self.label[a[both]], self.label[b[both]]))
 
     def added(self, potentials: dict[str, np.ndarray]) -> list[tuple[int, int]]:
         """(word number, kind number) of the words that message passing labels with certainty."""
         free = np.flatnonzero(self.label == 0)
         if not len(free):
             return []
-        own = potentials["word"][self.shape].copy()
-        own[self.label > 0] = 1e-12
-        own[self.label > 0, self.label[self.label > 0]] = 1
-        edges = np.array(self.chain + self.skips, np.int64).reshape(-1, 2)
-        tables = np.concatenate([np.repeat(potentials[f][None], len(e), 0) for f, e in (("chain", self.chain), ("skip", self.skips))])
-        source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
-        tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(edges))
-        messages = np.full((len(source), LABELS), -np.log(LABELS))
-        for _ in range(SWEEPS):
-            belief = np.log(own)
-            np.add.at(belief, target, messages)
-            sent = belief[source] - messages[back]
-            sent = np.einsum("es,est->et", np.exp(sent - sent.max(1, keepdims=True)), tables)
-            messages = 0.5 * messages + 0.5 * np.log(sent / sent.sum(1, keepdims=True))
-        belief = np.log(own)
-        np.add.at(belief, target, messages)
+        own = np.log(potentials["word"]).astype(np.float32)[self.shape]
+        known = np.flatnonzero(self.label)
+        own[known] = -30
+        own[known, self.label[known]] = 0
+        belief = own.copy()
+        edges = [(a, b, potentials[f].astype(np.float32)) for f, a, b in (("chain", self.chain, self.chain + 1), ("skip", *self.skips)) if len(a)]
+        ways = [way for a, b, table in edges for way in ((a, b, table), (b, a, table.T))]
+        messages = [np.zeros((len(a), LABELS), np.float32) for a, _, _ in ways]
+        for _ in range(SWEEPS if ways else 0):
+            for i, (source, _, table) in enumerate(ways[::2]):
+                there, back = messages[2 * i], messages[2 * i + 1]
+                for start in range(0, len(source), PORTION):
+                    part = slice(start, start + PORTION)
+                    sent = [
+                        _sent(belief[way[0][part]] - other[part], way[2])
+                        for way, other in ((ways[2 * i], back), (ways[2 * i + 1], there))
+                    ]
+                    there[part], back[part] = (0.5 * old[part] + 0.5 * new for old, new in zip((there, back), sent))
+            belief[:] = own
+            for (_, target, _), message in zip(ways, messages):
+                for label in range(LABELS):
+                    belief[:, label] += np.bincount(target, message[:, label], len(belief))
         posterior = np.exp(belief - belief.max(1, keepdims=True))
         posterior /= posterior.sum(1, keepdims=True)
-        return [(int(i), int(posterior[i].argmax()) - 1) for i in free if posterior[i, 1:].max() >= CERTAIN]
+        certain = free[posterior[free, 1:].max(1) >= CERTAIN]
+        return list(zip(certain.tolist(), (posterior[certain].argmax(1) - 1).tolist()))
+
+
+def _sent(belief: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log messages along edges that share a table, from what their sources believe without them."""
+    sent = np.exp(belief - belief.max(1, keepdims=True)) @ table
+    return np.log(sent / sent.sum(1, keepdims=True))
 
 
 def all_spans(text: str, field: Field, potentials: dict[str, np.ndarray]) -> list[tuple[int, int, int]]:
@@ -159,7 +228,7 @@ def all_spans(text: str, field: Field, potentials: dict[str, np.ndarray]) -> lis
         start, end = field.words[i]
         start += end - start - len(text[start:end].lstrip(_EDGE))
         end = start + len(text[start:end].rstrip(_EDGE))
-        if extra and extra[-1][1] == kind and not text[extra[-1][2] : start].strip(" " + _EDGE) and start - extra[-1][2] < 4:
+        if extra and extra[-1][1] == kind and not text[extra[-1][2] : start].strip(" " + _EDGE) and start - extra[-1][2] <= GAP:
             extra[-1] = (extra[-1][0], kind, end)
         elif start < end:
             extra.append((start, kind, end))
@@ -181,9 +250,11 @@ def learn_potentials(docs: DataFrame) -> dict[str, np.ndarray]:
         sums[factor][row, label] = n
     prior = sums["word"].sum(0) + 1
     sums["word"] = sums["word"] + 2 * prior / prior.sum()
-    sums["word"] /= sums["word"].sum(1, keepdims=True)
+    sums["word"] = np.maximum(sums["word"] / sums["word"].sum(1, keepdims=True), LEAST)
+    sums["chain"] += np.outer(prior, prior) / prior.sum() ** 2 + 1
+    sums["skip"] += REPEATS * np.where(np.eye(LABELS), 1 / LABELS, MISTAKEN)
     for factor in ("chain", "skip"):
-        pairs = sums[factor] + sums[factor].T + np.outer(prior, prior) / prior.sum() ** 2 + 0.1
+        pairs = sums[factor] + sums[factor].T
         alone = pairs.sum(1) / pairs.sum()
         sums[factor] = pairs / pairs.sum() / np.outer(alone, alone)
     return sums

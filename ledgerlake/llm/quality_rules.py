@@ -12,16 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.grams import gram_buckets
+from ledgerlake.session import cut_lineage, drop_stage
 
 BITS = 14
 #: Least mean log-likelihood ratio (in nats for each n-gram) of a document that is kept.
 THRESHOLD = -0.2
-#: Trusted ids, on average, that every task holds during one pass over the documents.
-BLOCK_IDS = 8_000_000
+#: Bytes of trusted ids, on average, that every task holds during one pass over the documents.
+BLOCK_BYTES = 64_000_000
+#: Ids that share all but their last 15 bits fill one bitmap of 4 KB.
+LOW_BITS = 15
 #: N-grams of corpus text that the trusted frequencies are blended with.
 PRIOR = 1000
 WINDOW = 5
@@ -56,30 +61,62 @@ def defects(text: str | None) -> tuple[int, ...]:
     return len(words), len(text) - blanks, symbols, len(lines) - len(set(lines)), repeated
 
 
+class IdSet:
+    """A set of integers: bitmaps where they lie close together, and a sorted list of the rest."""
+
+    def __init__(self, groups: pa.Table):
+        dense = groups.filter(pc.is_valid(groups["bits"])).sort_by("high")
+        self.high = dense["high"].to_numpy()
+        bits = b"".join(dense["bits"].to_pylist())
+        self.bits = np.frombuffer(bits, np.uint8).reshape(len(self.high), -1) if bits else np.zeros((0, 1), np.uint8)
+        self.single = np.sort(pc.list_flatten(groups["ids"]).to_numpy())
+
+    def holds(self, ids: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(ids), bool)
+        if len(self.single):
+            found |= self.single[np.minimum(np.searchsorted(self.single, ids), len(self.single) - 1)] == ids
+        if len(self.high):
+            place = np.minimum(np.searchsorted(self.high, ids >> LOW_BITS), len(self.high) - 1)
+            low = ids & ((1 << LOW_BITS) - 1)
+            found |= (self.high[place] == ids >> LOW_BITS) & (self.bits[place, low >> 3] >> (low & 7) & 1 > 0)
+        return found
+
+
+def grouped_ids(ids: DataFrame) -> DataFrame:
+    """The column ``id`` by its high bits: ``high``, and ``bits`` or ``ids``, whichever takes less room.
+
+    A group has at most 2^LOW_BITS different ids, and repeats are dropped before they meet.
+    """
+    each = ids.distinct().groupBy(F.shiftright("id", LOW_BITS).alias("high"))
+    low = F.col("id").bitwiseAND((1 << LOW_BITS) - 1)
+    groups = each.agg(F.bitmap_construct_agg(low).alias("bits"), F.collect_list("id").alias("ids"))
+    dense = F.size("ids") * 8 > F.length("bits")
+    return groups.select("high", F.when(dense, F.col("bits")).alias("bits"), F.when(~dense, F.col("ids")).alias("ids"))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each bucket the log of its frequency in trusted documents over that in all.
 
     ``trusted`` holds the ``doc_id`` of documents that are known to be good. All of them count, and so
-    does the whole corpus. The ids go to the tasks as sorted integers in blocks of bounded size, with one
-    pass over the documents for each. Each task sums up its documents first, so that no text and at
-    most 2^BITS rows of it are shuffled. Without trusted documents all ratios are 0.
+    does the whole corpus. The ids go to the tasks as an ``IdSet``. One pass over the documents is enough for
+    500 million consecutive ids or 8 million scattered ones; more come in blocks, with one pass
+    for each. Each task sums up its documents first, so that no text and at most 2^BITS rows of it
+    are shuffled. Without trusted documents all ratios are 0.
     """
-    ids = trusted.select(F.col("doc_id").cast("bigint").alias("trusted")).dropna()
-    blocks = ids.count() // BLOCK_IDS + 1
+    groups = cut_lineage(grouped_ids(trusted.select(F.col("doc_id").cast("bigint").alias("id")).dropna()), "trusted-ids")
+    room = F.coalesce(F.length("bits"), F.size("ids") * 8)
+    blocks = (groups.agg(F.sum(room)).first()[0] or 0) // BLOCK_BYTES + 1
     named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.col("doc_id").isNotNull().alias("named"), "text")
 
     def counted(block: int) -> pd.DataFrame:
-        rows = ids.filter(F.pmod(F.xxhash64("trusted"), F.lit(blocks)) == block).distinct()
-        sent = docs.sparkSession.sparkContext.broadcast(np.sort(rows.toArrow()["trusted"].to_numpy()))
+        rows = groups.filter(F.pmod(F.xxhash64("high"), F.lit(blocks)) == block)
+        sent = docs.sparkSession.sparkContext.broadcast(IdSet(rows.toArrow()))
 
         def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held = sent.value
             both = np.zeros((2, 1 << BITS), np.int64)
             for frame in frames:
-                wanted = frame["id"].to_numpy()
-                place = np.searchsorted(held, wanted)
-                good = frame["named"].to_numpy(bool) & (place < len(held))
-                good[good] = held[place[good]] == wanted[good]
+                good = frame["named"].to_numpy(bool) & held.holds(frame["id"].to_numpy())
                 read = good if block else np.ones(len(frame), bool)
                 for text, is_good in zip(frame["text"][read], good[read]):
                     both[int(is_good)] += np.bincount(gram_buckets(text, BITS), minlength=1 << BITS)
@@ -93,6 +130,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     rows = counted(0)
     for block in range(1, blocks):
         rows += counted(block)
+    drop_stage(groups)
     good = rows["good"].to_numpy(float)
     everything = rows["all"].to_numpy(float)
     if not good.sum():

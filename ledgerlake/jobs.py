@@ -49,7 +49,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _plan(spark: SparkSession, tables_dir: str) -> StatementPlan:
-    return plan_for(spark, tables_dir)[0]
+    return plan_for(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- filings

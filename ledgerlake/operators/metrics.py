@@ -169,8 +169,11 @@ def statement_components(rows: DataFrame, missing_as_zero: bool = False, sum_all
     )
 
 
-def prior_year_average(components: DataFrame) -> DataFrame:
-    """Average of this and the prior year's assets, equity and receivables per (symbol, header).
+AVERAGE_COLUMNS = ["avg_assets", "avg_equity", "avg_receivables"]
+
+
+def with_averages(components: DataFrame) -> DataFrame:
+    """The components with the average of this and the prior year's assets, equity and receivables.
 
     The prior row is dated exactly 12 months earlier (month-end clamped); the smallest header
     wins among several. A missing prior falls back to the current value.
@@ -198,14 +201,18 @@ def prior_year_average(components: DataFrame) -> DataFrame:
         return F.when(c.isNull(), F.lit(None)).when(p.isNull(), c).otherwise((c + p) / F.lit(2.0))
 
     return joined.select(
-        "symbol",
-        "header",
+        *[components[c] for c in components.columns],
         avg("assets", "_pa").alias("avg_assets"),
         avg("equity", "_pe").alias("avg_equity"),
         avg("receivables", "_pr").alias("avg_receivables"),
     )
 
 
+def prior_year_average(components: DataFrame) -> DataFrame:
+    """Only the averages of ``with_averages``, per (symbol, header)."""
+    return with_averages(components).select("symbol", "header", *AVERAGE_COLUMNS)
+
+
 def _nz(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(0.0))
 
@@ -214,9 +221,9 @@ def _ratio(num: Column, den: Column, cond: Column) -> Column:
     return F.when(cond & _nz(den), round_half_even(num / den, 4))
 
 
-def derived_metrics(spark: SparkSession, components: DataFrame, averages: DataFrame, concept_map: DataFrame) -> DataFrame:
+def derived_metrics(spark: SparkSession, components: DataFrame, concept_map: DataFrame) -> DataFrame:
     """All derived metric rows, one per (symbol, header, item), for periods having a template."""
-    c = components.join(averages, ["symbol", "header"], "left").filter(F.col("has_template"))
+    c = with_averages(components).filter(F.col("has_template"))
     col = F.col
     derived_gp = F.when(col("gross_profit").isNull() & col("revenue").isNotNull() & col("cogs").isNotNull(), col("revenue") - col("cogs"))
     gp = F.coalesce(col("gross_profit"), col("revenue") - col("cogs"))

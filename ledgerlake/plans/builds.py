@@ -22,8 +22,8 @@ from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import reshape as rs
 from ledgerlake.operators import screener as sc
 from ledgerlake.operators import statements as so
-from ledgerlake.plans.statements import StatementPlan, plan_of
-from ledgerlake.session import cut_lineage
+from ledgerlake.plans.statements import StatementPlan, validated_plan
+from ledgerlake.session import cut_lineage, passing_stages
 from ledgerlake.sinks import store as st
 from ledgerlake.sinks.commits import require_unique_keys
 from ledgerlake.sinks.periods import company_key
@@ -94,9 +94,10 @@ def statements_build(spark: SparkSession, t: Tables, store: st.TableStore | None
     view and both change tables, each rebuilt in full. The statements are written once, and the views read them.
     """
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
-    plan, quarantined = plan_of(t, validated=True)
-    store.publish(quarantined, "filing_facts_quarantine")
-    store.by_company("statements").rewrite(statement_rows(plan), STATEMENT_KEY)
+    plan = validated_plan(t)
+    with passing_stages():
+        store.publish(plan.quarantined, "filing_facts_quarantine")
+        store.by_company("statements").rewrite(statement_rows(plan), STATEMENT_KEY)
     return publish_statement_views(store, plan.i.companies)
 
 
@@ -153,8 +154,9 @@ def reload_companies(spark: SparkSession, t: Tables, store: st.TableStore, since
     loaded and how many rows of each are stored now. Running it again changes nothing.
     """
     for_statements, for_ratios = (cut_lineage(c, "reloaded") for c in companies_landed_since(t, since))
-    plan, _ = plan_of(t.only(for_statements), validated=True)
-    store.by_company("statements").replace_companies(statement_rows(plan), for_statements, STATEMENT_KEY)
+    with passing_stages():
+        plan = validated_plan(t.only(for_statements))
+        store.by_company("statements").replace_companies(statement_rows(plan), for_statements, STATEMENT_KEY)
     store.by_company("ratios").replace_companies(ratio_rows(t.only(for_ratios)), for_ratios)
     stored = publish_statement_views(store, t.companies), publish_ratio_views(store)
 
@@ -196,17 +198,13 @@ def prices_build(
 def screener_build(spark: SparkSession, t: Tables, store: st.TableStore | None = None) -> DataFrame:
     """Screener payloads to a long numeric table; upserts the wide table; rebuilds the summary."""
     store = store or st.TableStore(spark, st.warehouse_root(spark, t.tables_dir))
-    decoded = cut_lineage(sc.screener_decode(t.screener_batches))  # payloads are parsed once for both tables
-    long = cut_lineage(sc.screener_long(sc.latest_landed(decoded, t.screener_batches)))
-    wide = sc.screener_wide(decoded)
-    old = store.read("screener_wide") if store.exists("screener_wide") else None
-    store.publish_all(
-        {
-            "screener_wide": st.upsert_by_key(old, wide, ["symbol"]),
-            "screener_long": long,
-            "screener_summary": sc.screener_summary(long),
-        }
-    )
+    with passing_stages():
+        decoded = cut_lineage(sc.screener_decode(t.screener_batches))  # payloads are parsed once for both tables
+        store.publish(sc.screener_long(sc.latest_landed(decoded, t.screener_batches)), "screener_long")
+        long = store.read("screener_long")
+        old = store.read("screener_wide") if store.exists("screener_wide") else None
+        wide = st.upsert_by_key(old, sc.screener_wide(decoded), ["symbol"])
+        store.publish_all({"screener_wide": wide, "screener_summary": sc.screener_summary(long)})
     return long
 
 

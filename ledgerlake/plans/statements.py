@@ -148,9 +148,7 @@ class StatementPlan:
         return self._memo("averages", lambda: mo.prior_year_average(self.components()))
 
     def metrics(self) -> DataFrame:
-        return self._memo(
-            "metrics", lambda: mo.derived_metrics(self.spark, self.components(), self.averages(), self.i.concept_map)
-        )
+        return self._memo("metrics", lambda: mo.derived_metrics(self.spark, self.components(), self.i.concept_map))
 
     # 7. convert
     def fx_decoded(self) -> DataFrame:
@@ -206,38 +204,29 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names=STATEMENT_TABL
     return tuple(sorted(out))
 
 
-def plan_for(
-    spark: SparkSession, tables_dir: str, validated: bool = False, sector: str | None = None
-) -> tuple["StatementPlan", DataFrame | None]:
+def plan_for(spark: SparkSession, tables_dir: str) -> "StatementPlan":
     """The statement plan of a landing folder, shared by the jobs of one session.
 
     Its materialised stages are reused while the input files are unchanged; any change in the
     files' sizes or modification times builds a new plan.
     """
-    key = (id(spark.sparkContext), tables_dir.rstrip("/"), validated, sector, input_fingerprint(spark, tables_dir))
+    key = (id(spark.sparkContext), tables_dir.rstrip("/"), input_fingerprint(spark, tables_dir))
     if key not in _PLANS:
-        _PLANS[key] = _new_plan(Tables(spark, tables_dir, sector), validated)
-    plan = _PLANS[key]
-    return plan, plan.quarantined
+        _PLANS[key] = StatementPlan(spark, StatementInputs.from_tables(Tables(spark, tables_dir)))
+    return _PLANS[key]
+
 
+def validated_plan(t: Tables) -> "StatementPlan":
+    """A plan of its own over accepted filing facts, with the others as ``quarantined``.
 
-def _new_plan(t: Tables, validated: bool) -> "StatementPlan":
-    inputs, quarantined = StatementInputs.from_tables(t), None
-    if validated:
-        inputs, quarantined = validated_inputs(inputs)
+    It isn't shared, so the job that stores its rows can delete its stages.
+    """
+    inputs, quarantined = validated_inputs(StatementInputs.from_tables(t))
     plan = StatementPlan(t.spark, inputs)
     plan.quarantined = quarantined
     return plan
 
 
-def plan_of(t: Tables, validated: bool = False) -> tuple["StatementPlan", DataFrame | None]:
-    """The plan of given tables; only those of a whole folder or sector are kept for other jobs."""
-    if t.before is None and t.companies_only is None:
-        return plan_for(t.spark, t.tables_dir, validated, t.sector)
-    plan = _new_plan(t, validated)
-    return plan, plan.quarantined
-
-
 def validated_inputs(inputs: StatementInputs) -> tuple[StatementInputs, DataFrame]:
     """Inputs whose filing facts are only the accepted rows, and the quarantined rows."""
     checked = validate_facts(inputs.filing_facts, inputs.concept_map)

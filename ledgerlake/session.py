@@ -8,11 +8,15 @@ in the session's warehouse folder, which a cluster shares as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ledgerlake.store.dir"
 _STAGES: dict[int, tuple[DataFrame, str]] = {}
+_PASSING: ContextVar[list[DataFrame] | None] = ContextVar("passing", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,9 +53,28 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     stage = spark.read.parquet(path)
     _STAGES[id(stage)] = (stage, path)
+    if _PASSING.get() is not None:
+        _PASSING.get().append(stage)
     return stage
 
 
+@contextmanager
+def passing_stages() -> Iterator[list[DataFrame]]:
+    """Deletes the stages written in its block when the block ends, but for those put into the list it gives.
+
+    For jobs whose results are stored by then. What the block returns must not read a deleted stage.
+    """
+    written, kept = [], []
+    outer = _PASSING.set(written)
+    try:
+        yield kept
+    finally:
+        _PASSING.reset(outer)
+        for stage in written:
+            if not any(stage is k for k in kept):
+                drop_stage(stage)
+
+
 def drop_stage(stage: DataFrame) -> None:
     """Delete the files of a stage that this session wrote and nothing will read again."""
     held, path = _STAGES.pop(id(stage), (None, None))

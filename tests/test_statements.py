@@ -76,8 +76,7 @@ def test_balance_sheet_mirror_and_derived_fy(spark):
 def _metrics(spark, rows):
     kept, _ = so.drop_reported_metrics(merged(spark, rows).withColumn("derived_tag", F.lit(None).cast("string")), ["EBIT"])
     comps = mo.statement_components(kept)
-    avgs = mo.prior_year_average(comps)
-    out = mo.derived_metrics(spark, comps, avgs, concept_map(spark)).filter(F.col("header") == "FY_2023")
+    out = mo.derived_metrics(spark, comps, concept_map(spark)).filter(F.col("header") == "FY_2023")
     return {r.item: r.value for r in out.collect()}
 
 

@@ -14,7 +14,7 @@ from ledgerlake.llm.mixing import mixed_documents
 from ledgerlake.llm.quality_model import keep_good, learn_ranking
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.simhash import drop_near_copies
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import cut_lineage, drop_stage, passing_stages
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` of a folder; each is stored before the next reads it."""
+    """Applies all stages to the ``documents`` of a folder; each is stored before the next reads it.
+
+    What a stage wrote for itself is deleted once its documents are stored, and those once the next has read them.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, tables_dir), f"corpus-{name}")
+        with passing_stages() as kept:
+            done, docs = docs, cut_lineage(stage(spark, docs, tables_dir), f"corpus-{name}")
+            kept.append(docs)
+        drop_stage(done)
     return docs

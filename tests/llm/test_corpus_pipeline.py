@@ -5,6 +5,7 @@ import os
 import corpus_pipeline
 from ledgerlake.llm.decontamination import benchmark_matches, decontaminate
 from ledgerlake.llm.simhash import drop_near_copies
+from ledgerlake.session import checkpoint_root
 
 
 def test_columns_may_have_any_name(spark):
@@ -20,7 +21,10 @@ def test_columns_may_have_any_name(spark):
 def test_all_stages(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     before = spark.read.parquet(f"{folder}/documents.parquet")
+    stages = os.path.join(checkpoint_root(spark), "ledgerlake-stages")
+    earlier = set(os.listdir(stages)) if os.path.isdir(stages) else set()
     after = corpus_pipeline.run(spark, folder)
+    assert [name.split("-")[:2] for name in set(os.listdir(stages)) - earlier] == [["corpus", "sharding"]]
     assert after.columns == [*before.columns, "shard", "slot"]
     rows = after.collect()
     assert 0 < len({r["doc_id"] for r in rows}) < before.count()

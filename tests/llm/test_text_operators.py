@@ -12,7 +12,7 @@ from ledgerlake.llm import quality_rules, simhash, word_model
 from ledgerlake.llm.components import connected
 from ledgerlake.llm.decontamination import decontaminate, passage_distance
 from ledgerlake.llm.private_data import Field, find_private_data, pattern_spans
-from ledgerlake.llm.quality_model import keep_good, learn_ranking
+from ledgerlake.llm.quality_model import RIDGE, features, keep_good, learn_ranking
 from ledgerlake.llm.quality_rules import apply_rules, defects
 from ledgerlake.llm.substring_dedup import remove_repeated_bytes
 from ledgerlake.llm.word_model import learn_words, score_texts
@@ -182,6 +182,20 @@ def test_quality_model_ranks_unseen_documents(spark):
     assert keep_good(docs, learn_ranking(docs, labels.limit(0))).count() == 302
 
 
+def test_quality_model_compares_every_labelled_pair(spark):
+    draw = random.Random(12)
+    good = np.array([draw.random() < 0.8 for _ in range(8500)])
+    texts = [" ".join(draw.choices(["abc", "bcd", "cde"], [2 + g, 2, 2 - g], k=4)) for g in good]
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    ranking = learn_ranking(table(spark, texts), labels)
+    x = np.array([features(t) for t in texts], float)
+    strength = x @ ranking.weights
+    upset = 1 / (1 + np.exp(strength[good][:, None] - strength[~good]))
+    slope = upset.mean(axis=1) @ x[good] / good.sum() - upset.mean(axis=0) @ x[~good] / (~good).sum()
+    assert np.allclose(slope, RIDGE * ranking.weights, atol=1e-5)
+    assert (strength < ranking.cut - 1e-3).mean() <= 1 - good.mean() <= (strength < ranking.cut + 1e-3).mean()
+
+
 def test_quality_rules(spark):
     assert defects("a b\na b\n\n  \n#x") == (5, 6, 1, 1, 0)
     assert defects("a b c d e a b c d e f") == (11, 11, 0, 0, 10)

@@ -260,6 +260,15 @@ def test_word_model_knows_the_previous_word(spark, monkeypatch):
             assert tuple(r) == pytest.approx(tuple(scores[r["doc_id"]]), rel=1e-5)
 
 
+def test_frequent_words_are_stored_by_rank(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "FREQUENT", 3)
+    texts = ["b b b b a a a", "b b a", "rare"]
+    pairs = learn_words(table(spark, texts)).pairs.collect()
+    assert {r["previous"] for r in pairs} | {r["word"] for r in pairs} > {0, 1, 2}
+    assert {(r["previous"], r["word"]): r["n"] for r in pairs}[0, 0] == 4
+    assert len({r["word"] for r in pairs} - {0, 1, 2}) == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     model = learn_words(none)

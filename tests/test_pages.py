@@ -55,6 +55,14 @@ def test_statement_page_example(spark):
     assert decode(spark, [PAGE]) == [("S0", "Revenue", "Q1_2023", 100.0), ("S0", "Revenue", "Q2_2023", 150.0)]
 
 
+def test_pages_of_one_file_are_decoded_by_many_tasks(spark):
+    pages = pages_df(spark, [PAGE] * 64).coalesce(1)
+    for decoded in (pg.statement_pages_decode(pages), pg.ratio_pages_decode(pages).select("symbol")):
+        assert decoded.count() == 128
+    tasks = [r.n for r in pg.statement_pages_decode(pages).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()]
+    assert len(tasks) >= 8 and max(tasks) <= 32
+
+
 def test_ratio_page_example(spark):
     out = pg.ratio_pages_decode(pages_df(spark, [PAGE])).collect()
     assert sorted((r.item, r.header, str(r.period_date), r.value) for r in out) == [

@@ -40,6 +40,18 @@ def test_best_filing_prefers_amendment_then_earliest(spark):
     assert [(r.val, r.form) for r in best] == [(510.0, "10-K/A")]
 
 
+def test_choosing_a_fact_carries_each_column_once(spark):
+    facts = spark.createDataFrame([fact("Assets", None, "2023-12-31", 500.0, 2023, "FY", "10-K", "2024-02-10")], FACT_SCHEMA)
+    best = fo.best_filing(fo.concept_resolve(facts, concepts(spark)))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 100)
+    try:
+        for chosen in (best, fo.first_filed_per_period(best)):
+            packed = chosen._jdf.queryExecution().analyzed().toString().split("min(struct(")[1].split(" AS _m")[0]
+            assert [packed.count(f" {c}#") for c in ("accn", "concept", "unit", "val", "item")] == [1, 1, 1, 1, 0]
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
 def _quarters(spark, rows):
     facts = spark.createDataFrame(rows, FACT_SCHEMA)
     first = fo.first_filed_per_period(fo.best_filing(fo.concept_resolve(facts, concepts(spark))))

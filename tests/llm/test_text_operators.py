@@ -260,6 +260,18 @@ def test_word_model_knows_the_previous_word(spark, monkeypatch):
             assert tuple(r) == pytest.approx(tuple(scores[r["doc_id"]]), rel=1e-5)
 
 
+def test_customers_of_repeated_pairs_are_seated(spark):
+    draw = random.Random(5)
+    model = learn_words(table(spark, [" ".join(draw.choices("abcdef", k=40)) for _ in range(50)]))
+    opened = {r["word"]: r["opened"] for r in model.vocabulary.collect()}
+    taken = dict.fromkeys(opened, 0.0)
+    for r in model.pairs.collect():
+        assert 1 <= r["tables"] <= r["n"] and (r["n"] > 1 or r["tables"] == 1)
+        taken[r["previous"]] += r["tables"]
+    assert taken == pytest.approx(opened)
+    assert sum(taken.values()) > model.pairs.count()
+
+
 def test_frequent_words_are_stored_by_rank(spark, monkeypatch):
     monkeypatch.setattr(word_model, "FREQUENT", 3)
     texts = ["b b b b a a a", "b b a", "rare"]

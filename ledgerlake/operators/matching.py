@@ -73,7 +73,9 @@ def suggest_items(unknown: DataFrame, known: DataFrame, least: float = LEAST_SIM
     totals = index.select(F.explode("keys").alias("known_key"), "weight").groupBy("known_key").agg(F.sum("weight").alias("known_weight"))
     totals = totals.join(known.select(F.col("key").alias("known_key"), "item"), "known_key")
 
-    own = unknown.select("key").distinct().select("key", F.explode(pieces(F.col("key"))).alias("piece"))
+    # Few labels have very many candidates, so they are dealt over all cores however small they are.
+    tasks = 4 * unknown.sparkSession.sparkContext.defaultParallelism
+    own = unknown.select("key").distinct().repartition(tasks, "key").select("key", F.explode(pieces(F.col("key"))).alias("piece"))
     own = own.join(F.broadcast(index), "piece", "left").join(F.broadcast(n_keys))
     own = own.withColumn("weight", F.coalesce("weight", weight(F.lit(0))))
     weighed = own.groupBy("key").agg(F.sum("weight").alias("own_weight"))

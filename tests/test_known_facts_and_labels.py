@@ -141,3 +141,13 @@ def test_identities_of_the_landed_tables(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     rows = jobs._plan(spark, tables).kept_and_dropped()[0].select("symbol", "header", "currency", "item", "value").collect()
     assert compare_fills(rows, jobs.identity_fill(spark, tables).collect())["filled"]
+
+
+def test_labels_are_compared_by_many_tasks(spark):
+    # Made-up labels.
+    unknown = spark.createDataFrame([("vendor", f"Net {i}", f"net {i}", 1) for i in range(40)], "source string, label string, key string, occurrences long")
+    known = spark.createDataFrame([("net income", "Net Income"), ("revenue", "Revenue")], "key string, item string")
+    suggested = suggest_items(unknown.coalesce(1), known)
+    assert suggested.count() == 40
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\(key#\d+, {tasks}\), REPARTITION_BY_NUM", suggested._jdf.queryExecution().executedPlan().toString())

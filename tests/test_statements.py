@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import fx as fxo
 from ledgerlake.operators import metrics as mo
+from ledgerlake.operators import reshape
 from ledgerlake.operators import statements as so
 from ledgerlake.operators.changes import statement_sequential_change
 
@@ -200,3 +201,14 @@ def test_component_options(spark):
     assert summed.revenue == 1600.0
     zeros = mo.statement_components(rows, missing_as_zero=True).collect()[0]
     assert zeros.cogs == 0.0 and zeros.equity == 0.0 and zeros.d_and_a is None
+
+
+def test_tasks_of_the_wide_view_grow_with_the_companies(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COMPANIES_PER_TASK", 2)
+    # Made-up companies with one figure each.
+    companies = spark.range(80).select(F.concat(F.lit("S"), "id").alias("symbol"), *[F.lit("x").alias(c) for c in ("company_name", "sector", "industry")])
+    figures = {"statement_type": "Balance Sheet", "item": "Total Assets", "header": "FY_2023", "period_date": None, "value": 1.0}
+    orders = {c: 1 for c in ("statement_sort_order", "sort_order_item", "sort_order_metric")}
+    rows = companies.select("symbol", *[F.lit(v).alias(c) for c, v in (figures | orders).items()]).withColumn("period_date", F.lit("2023-12-31").cast("date"))
+    wide = reshape.statement_wide(rows, companies).groupBy(F.spark_partition_id().alias("task")).agg(F.count("FY_2023").alias("n")).collect()
+    assert sum(r["n"] for r in wide) == 80 and len(wide) > 16

@@ -55,6 +55,13 @@ def test_semiannual_relabel_keeps_reported_fy(spark):
     assert got == {("H", "H1_2023"): 10.0, ("H", "FY_2023"): 22.0, ("Q", "Q1_2023"): 5.0, ("Q", "Q2_2023"): 6.0}
 
 
+def test_relabelling_and_mirroring_share_one_sort(spark):
+    rows = [("S", "Total Assets", "FY_2023", "Balance Sheet", d("2023-12-31"), 900.0, "USD", "filing")]
+    mirrored = so.balance_sheet_mirror(so.semiannual_relabel(merged(spark, rows).repartition(4, "symbol")))
+    physical = mirrored._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("Sort [") == 1 and physical.count("Exchange hashpartitioning") == 1
+
+
 def test_balance_sheet_mirror_and_derived_fy(spark):
     rows = [
         ("S", "Total Assets", "FY_2023", "Balance Sheet", d("2023-12-31"), 900.0, "USD", "filing"),

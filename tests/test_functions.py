@@ -1,8 +1,9 @@
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import decimal_text_to_double, pct_change, round_half_even, round_half_up
-from ledgerlake.functions.periods import PIVOT_PERIOD_RANK, STATEMENT_PERIOD_RANK, header_year, period_rank
+from ledgerlake.functions.periods import PIVOT_PERIOD_RANK, STATEMENT_PERIOD_RANK, header_period, header_year, header_year_text, period_rank
 from ledgerlake.functions.text import clean_name_py, label_key, normalize_cik
+from ledgerlake.sources.filings import parse_iso_date
 
 
 def one(spark, expr, schema="x double", rows=None):
@@ -51,3 +52,15 @@ def test_period_ranks(spark):
 def test_clean_name():
     assert "r_" + clean_name_py("ABC.B--Ratios") == "r_abc_b_ratios"
     assert clean_name_py("__Market Cap (USD)__") == "market_cap_usd"
+
+
+def test_parts_of_headers(spark):
+    rows = [("Q1_2023",), ("FY_2023_A",), ("Q1",), ("",), ("_2023",), (None,)]
+    assert one(spark, header_period(F.col("x")), "x string", rows) == ["Q1", "FY", "Q1", "", "", None]
+    assert one(spark, header_year_text(F.col("x")), "x string", rows) == ["2023", "2023_A", None, None, "2023", None]
+
+
+def test_only_whole_iso_dates_are_dates(spark):
+    wrong = ["2023-1-05", "2023-01-5 ", "2023-01-5T", " 2023-1-05", "2023-02-30", "12023-01-05", "2023-01-05T", "2023/01/05", "", None]
+    got = one(spark, parse_iso_date(F.col("x")).cast("string"), "x string", [("2023-01-05",), *[(x,) for x in wrong]])
+    assert got == ["2023-01-05", *[None] * len(wrong)]

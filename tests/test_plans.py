@@ -1,10 +1,17 @@
 """Physical-plan checks: no Python UDFs, no cartesian products, no window over an unpartitioned
 table (a single-partition exchange), and filters reach the scan."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.functions.periods import period_rank
+from ledgerlake.operators.metrics import derived_metrics
+from ledgerlake.plans.statements import StatementInputs, StatementPlan, validated_inputs
 from ledgerlake.sinks.store import TableStore
+from ledgerlake.sources.tables import Tables
 
 CHECKED = [
     "quarterly_revenue_yoy",
@@ -65,3 +72,33 @@ def test_price_filters_reach_the_scan(spark, sf001, published):
     assert "GreaterThanOrEqual(t," in text and "LessThan(t," in text
     jobs.upsert_by_key(spark, sf001)
     assert "LessThan(landed_at," in published[0]
+
+
+def largest_method(df):
+    """Bytes of the largest method that Spark generates for a query."""
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = spark._jvm.PythonSQLUtils.explainString(df.select("*")._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text))
+
+
+def test_code_of_metrics_and_checked_facts_can_be_compiled(spark, sf001):
+    """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
+    t = Tables(spark, sf001)
+    plan = StatementPlan(spark, StatementInputs.from_tables(t))
+    assert largest_method(derived_metrics(spark, plan.components(), t.concept_map)) < 8000
+    inputs, quarantined = validated_inputs(plan.i)
+    assert largest_method(quarantined) < 8000
+    for checked in (inputs.filing_facts, quarantined):
+        assert all("checked-facts" in file for file in checked.inputFiles())
+
+
+def test_period_rank_extracts_the_period_once(spark):
+    rows = spark.createDataFrame([(h,) for h in ("Q1_2023", "FY_2023", "XX_2023", "Q1", "", "Q1_20234", None)], "h string")
+    ranked = rows.select(period_rank(F.col("h"), {"Q1": 1, "FY": 7}).alias("r"))
+    assert [r.r for r in ranked.collect()] == [1, 7, 99, 0, 0, 0, 0]
+    assert ranked._jdf.queryExecution().analyzed().toString().count("regexp_extract") == 1
